@@ -23,6 +23,9 @@ HISTORY_EXPORT = StructType(
     ]
 )
 
+# One export file's history columns as text, before any typing.
+HISTORY_TEXT = StructType([f for f in HISTORY_EXPORT.fields if f.name != "export_file"])
+
 # Raw call detail records as delivered in the daily semicolon files.
 RAW_CALL_COLUMNS = [
     "from_phone_number",
