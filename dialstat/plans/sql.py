@@ -432,6 +432,17 @@ FROM raw LEFT JOIN c USING (source_file)
 """
 
 
+# Cleaned calls with the batch day of their file in front.
+STREAMED_DAILY_ZONE_SQL = f"SELECT {_BATCH} AS batch_date, * FROM ({CLEAN_CALLS_SQL})"
+
+# Calls and total duration per hour-aligned window of start time and cell.
+HOURLY_LOCATION_TRAFFIC_SQL = _WITH_CLEAN + """
+SELECT date_trunc('hour', start_time) AS window_start, date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end,
+       location, count(*) AS calls, CAST(sum(call_duration) AS BIGINT) AS total_duration
+FROM clean WHERE start_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per report name, for reports whose result is fixed exactly."""
     return {
@@ -483,4 +494,9 @@ def oracle_queries() -> dict[str, str]:
         "silent_active_numbers": SILENT_ACTIVE_NUMBERS_SQL,
         "subscriber_profile": SUBSCRIBER_PROFILE_SQL,
         "calls_outside_subscription": CALLS_OUTSIDE_SUBSCRIPTION_SQL,
+        "streaming_clean_calls": CLEAN_CALLS_SQL,
+        "streaming_daily_zone_writer": STREAMED_DAILY_ZONE_SQL,
+        "streaming_caller_totals": CALLER_CALL_METRICS_SQL,
+        "streaming_hourly_location_traffic": HOURLY_LOCATION_TRAFFIC_SQL,
+        "streaming_real_activation_date": REAL_ACTIVATION_DATE_SQL,
     }
