@@ -171,25 +171,33 @@ def handset_switch_events(clean: DataFrame) -> DataFrame:
     return linked.where(F.col("previous_date").isNotNull() & ~F.col(IMEI).eqNullSafe(F.col("previous_imei")))
 
 
-def unusual_daily_callers(clean: DataFrame, min_days: int = 7, sigmas: float = 3.0) -> DataFrame:
+def unusual_daily_callers(clean: DataFrame, min_days: int = 7, sigmas: int = 3) -> DataFrame:
     """Caller days above the caller's mean daily calls plus ``sigmas`` deviations.
 
     Uses the population standard deviation over the caller's calling days;
-    callers with fewer than ``min_days`` such days are skipped.
+    callers with fewer than ``min_days`` such days are skipped. The test is
+    done in exact integer arithmetic, ``n*x - S > sigmas * sqrt(n*Q - S^2)``
+    squared (``S`` and ``Q`` the sum and sum of squares over ``n`` days), so
+    a day exactly on the threshold is never tipped over by rounding.
     """
     keys = [CALLER, CALL_DATE]
     daily = _dated(clean).where(F.col(CALLER).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("calls"))
     w = Window.partitionBy(CALLER)
+    big = "decimal(38,0)"
+    x = F.col("calls").cast(big)
     stats = daily.select(
         *keys,
         "calls",
         F.avg("calls").over(w).alias("mean_calls"),
         F.stddev_pop("calls").over(w).alias("sd_calls"),
-        F.count(F.lit(1)).over(w).alias("_days"),
+        F.count(F.lit(1)).over(w).cast(big).alias("_n"),
+        F.sum(x).over(w).alias("_s"),
+        F.sum(x * x).over(w).alias("_q"),
     )
-    return stats.where(
-        (F.col("_days") >= min_days) & (F.col("calls") > F.col("mean_calls") + sigmas * F.col("sd_calls"))
-    ).drop("_days")
+    lead = F.col("_n") * F.col("calls").cast(big) - F.col("_s")
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    above = (lead > 0) & (lead * lead > F.lit(sigmas * sigmas).cast(big) * spread)
+    return stats.where((F.col("_n") >= min_days) & above).select(*keys, "calls", "mean_calls", "sd_calls")
 
 
 def duration_percentiles_by_location(clean: DataFrame, percentiles: tuple[int, ...] = (50, 90)) -> DataFrame:

@@ -316,9 +316,13 @@ UNUSUAL_DAILY_CALLERS_SQL = _WITH_CLEAN + """
         FROM clean WHERE from_phone_number IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2),
 s AS (SELECT *, avg(calls) OVER (PARTITION BY from_phone_number) AS mean_calls,
              stddev_pop(calls) OVER (PARTITION BY from_phone_number) AS sd_calls,
-             count(*) OVER (PARTITION BY from_phone_number) AS days FROM d)
+             count(*) OVER (PARTITION BY from_phone_number) AS days,
+             CAST(sum(calls) OVER (PARTITION BY from_phone_number) AS HUGEINT) AS sum_calls,
+             CAST(sum(calls * calls) OVER (PARTITION BY from_phone_number) AS HUGEINT) AS sum_squares FROM d)
 SELECT from_phone_number, call_date, calls, mean_calls, sd_calls FROM s
-WHERE days >= 7 AND calls > mean_calls + 3 * sd_calls
+WHERE days >= 7
+  AND days * calls - sum_calls > 0
+  AND (days * calls - sum_calls) * (days * calls - sum_calls) > 9 * (days * sum_squares - sum_calls * sum_calls)
 """
 
 DURATION_PERCENTILES_BY_LOCATION_SQL = _WITH_CLEAN + """
