@@ -61,14 +61,14 @@ def parse_day_first_timestamp(c: ColumnOrName) -> Column:
     impossible dates and times (31/02, hour 24, second 60) give NULL.
     """
     s = _col(c)
-    ok = s.rlike(DAY_FIRST_TIMESTAMP)
+    # Once the layout is checked, one split yields the six numeric fields.
+    parts = F.split(s, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(s, DAY_FIRST_TIMESTAMP, i).try_cast("int")
+        return F.get(parts, i).try_cast("int")
 
-    sec = part(6)
-    ts = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), sec)
-    return F.when(ok & (sec < 60), ts)
+    ts = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), part(5))
+    return F.when(s.rlike(DAY_FIRST_TIMESTAMP) & (part(5) < 60), ts)
 
 
 def strict_iso_date(c: ColumnOrName) -> Column:

@@ -71,39 +71,49 @@ def caller_profile(
     ``most_imei`` is the caller's most frequent IMEI, NULL competing as a
     value; ``most_location`` lists up to ``locations`` most frequent cells,
     most frequent first, after dropping a NULL cell that took a slot.
+
+    Plan: every call is seen as three facts -- a metrics fact, a handset
+    fact and a cell fact -- counted per ``(caller, kind, value)`` with a
+    map-side partial aggregate; one ranking window (with Spark's partial
+    per-group limit ahead of its shuffle) keeps the top values per kind, and
+    a last aggregate per caller folds at most ``2 + locations`` rows. The
+    cleaned calls are read once, and a caller with a third of all calls
+    reaches each shuffle as a handful of partial rows per task.
     """
     keys = [*group_keys, CALLER]
-    fine = (
+    kind, value = F.col("_kind"), F.col("_value")
+    facts = F.array(
+        F.struct(F.lit(0).alias("k"), F.lit(None).cast("string").alias("v")),
+        F.struct(F.lit(1).alias("k"), F.col(IMEI).alias("v")),
+        F.struct(F.lit(2).alias("k"), F.col(LOCATION).alias("v")),
+    )
+    exploded = (
         clean.where(F.col(CALLER).isNotNull())
-        .groupBy(*keys, IMEI, LOCATION)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum(DURATION).alias("_dur"),
-            F.count_if(is_working_hour(START, *hours)).alias("_work"),
-        )
+        .select(*keys, DURATION, is_working_hour(START, *hours).alias("_work"), F.explode(facts).alias("_f"))
+        .select(*keys, F.col("_f.k").alias("_kind"), F.col("_f.v").alias("_value"), DURATION, "_work")
     )
-    metrics = fine.groupBy(*keys).agg(
-        F.sum("_n").alias("number_of_call"),
-        F.sum("_dur").alias("total_call_duration"),
-        F.sum("_work").alias("call_in_working_hour"),
+    metric = kind == 0
+    counted = exploded.groupBy(*keys, "_kind", "_value").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(metric, F.col(DURATION))).alias("_dur"),
+        F.count_if(metric & F.col("_work")).alias("_w"),
     )
-    imei = rank_values(fine.groupBy(*keys, IMEI).agg(F.sum("_n").alias("_n")), keys, IMEI, "_n", 1, "_r")
-    cells = rank_values(fine.groupBy(*keys, LOCATION).agg(F.sum("_n").alias("_n")), keys, LOCATION, "_n", locations, "_r")
-    cells = cells.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_r"), F.col(LOCATION).alias("v")))).alias("_cells")
+    top = rank_values(counted, [*keys, "_kind"], "_value", "_n", max(1, locations), "_r")
+    folded = top.groupBy(*keys).agg(
+        F.max(F.when(metric, F.col("_n"))).alias("number_of_call"),
+        F.max(F.when(metric, F.col("_dur"))).alias("total_call_duration"),
+        F.max(F.when(metric, F.col("_w"))).alias("call_in_working_hour"),
+        F.max(F.when((kind == 1) & (F.col("_r") == 1), F.struct(F.col("_value").alias("v")))).alias("_imei"),
+        F.array_sort(F.collect_list(F.when(kind == 2, F.struct(F.col("_r"), F.col("_value").alias("v"))))).alias("_cells"),
     )
     most_location = F.filter(F.transform(F.col("_cells"), lambda s: s["v"]), lambda v: v.isNotNull())
-    return (
-        metrics.join(imei.select(*keys, F.col(IMEI).alias("most_imei")), keys)
-        .join(cells, keys)
-        .select(
-            *keys,
-            F.col("number_of_call").cast("long").alias("number_of_call"),
-            F.col("total_call_duration").cast("long").alias("total_call_duration"),
-            F.col("call_in_working_hour").cast("long").alias("call_in_working_hour"),
-            "most_imei",
-            most_location.alias("most_location"),
-        )
+    return folded.select(
+        *keys,
+        F.col("number_of_call").cast("long").alias("number_of_call"),
+        F.col("total_call_duration").cast("long").alias("total_call_duration"),
+        F.col("call_in_working_hour").cast("long").alias("call_in_working_hour"),
+        F.col("_imei.v").alias("most_imei"),
+        most_location.alias("most_location"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dialstat.operators.calls import clean_call_records
-from dialstat.sources.readers import read_parquet
+from dialstat.sources.readers import read_parquet, spread
 from dialstat.sources.schemas import HISTORY
 
 SUBSCRIPTIONS = "subscriptions"
@@ -19,7 +19,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    return read_parquet(spark, table_path(tables_dir, name), schema)
+    return spread(read_parquet(spark, table_path(tables_dir, name), schema))
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
