@@ -227,3 +227,27 @@ def calls_outside_subscription(spark: SparkSession, tables_dir: str) -> DataFram
     from dialstat.operators.coverage import calls_outside_periods
 
     return calls_outside_periods(clean_calls(spark, tables_dir), history(spark, tables_dir))
+
+
+# --- models -----------------------------------------------------------------
+
+
+def caller_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Usage segments of callers from k-means on their call features."""
+    from dialstat.operators.models import caller_segments as segments
+
+    return segments(clean_calls(spark, tables_dir), k)
+
+
+def number_recycling_risk(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Chance that each active number gets a new owner within 90 days."""
+    from dialstat.operators.models import number_recycling_risk as risk
+
+    return risk(history(spark, tables_dir), as_of)
+
+
+def location_call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day call count per cell from the daily history of cleaned calls."""
+    from dialstat.operators.models import location_call_volume_forecast as forecast
+
+    return forecast(clean_calls(spark, tables_dir))

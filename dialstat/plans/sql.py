@@ -447,6 +447,12 @@ FROM clean WHERE start_time IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+# A processed zone written day by day holds exactly the cleaned calls: no differences.
+RECONCILE_PROCESSED_ZONE_SQL = f"""
+SELECT 'actual_only' AS side, *, CAST(0 AS BIGINT) AS copies FROM ({CLEAN_CALLS_SQL}) WHERE false
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per report name, for reports whose result is fixed exactly."""
     return {
@@ -498,6 +504,7 @@ def oracle_queries() -> dict[str, str]:
         "silent_active_numbers": SILENT_ACTIVE_NUMBERS_SQL,
         "subscriber_profile": SUBSCRIBER_PROFILE_SQL,
         "calls_outside_subscription": CALLS_OUTSIDE_SUBSCRIPTION_SQL,
+        "reconcile_processed_zone": RECONCILE_PROCESSED_ZONE_SQL,
         "streaming_clean_calls": CLEAN_CALLS_SQL,
         "streaming_daily_zone_writer": STREAMED_DAILY_ZONE_SQL,
         "streaming_caller_totals": CALLER_CALL_METRICS_SQL,
