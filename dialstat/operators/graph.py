@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialstat.operators.calls import CALLER, IMEI
+from dialstat.sources.workspace import shared_root
 
 
 def connected_labels(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
@@ -24,6 +25,7 @@ def connected_labels(edges: DataFrame, left: str, right: str, max_rounds: int =
     ``(left, label)``. Raises if the labels have not settled after
     ``max_rounds`` rounds, rather than returning a partial answer.
     """
+    shared_root(edges.sparkSession)
     labels = edges.select(left).distinct().select(F.col(left), F.col(left).alias("label")).checkpoint()
     for _ in range(max_rounds):
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
@@ -42,6 +44,7 @@ def connected_labels(edges: DataFrame, left: str, right: str, max_rounds: int =
 
 def handset_linked_number_groups(clean: DataFrame) -> DataFrame:
     """Every caller with its group id (smallest number in the group) and size."""
+    shared_root(clean.sparkSession)
     edges = (
         clean.where(F.col(CALLER).isNotNull() & F.col(IMEI).isNotNull())
         .select(CALLER, IMEI)
