@@ -37,7 +37,8 @@ def digits_as_long(c: ColumnOrName, strict: bool = False) -> Column:
     digit and values beyond the ``long`` range give NULL, or raise an error
     when ``strict`` is set.
     """
-    value = _digits(c).try_cast("bigint")
+    digits = _digits(c)
+    value = F.when(digits != "", digits).try_cast("bigint")
     if strict:
         value = F.when(value.isNull(), F.raise_error(F.concat(F.lit("not a number: "), F.coalesce(_col(c), F.lit("NULL"))))).otherwise(value)
     return value
@@ -56,19 +57,24 @@ def digits_as_id(c: ColumnOrName) -> Column:
 def parse_day_first_timestamp(c: ColumnOrName) -> Column:
     """Parse ``d/M/yyyy H:m:s`` into a zoneless ``timestamp_ntz``.
 
-    The timestamp is assembled from its parts, so no session time zone or
-    daylight-saving gap can shift it. Any other layout, surrounding spaces,
-    impossible dates and times (31/02, hour 24, second 60) give NULL.
+    The layout is checked with one pattern; the calendar date and the clock
+    fields are then validated by the date parser (31/02, hour 24, minute or
+    second 60 give NULL), and the timestamp is that day plus the time of day,
+    so no session time zone or daylight-saving gap can shift it. Any other
+    layout, surrounding spaces and words give NULL.
+
+    Text failing the layout check is replaced by NULL before any field is
+    read, so no cast ever sees a malformed value (a failing cast is costly
+    even when it returns NULL).
     """
     s = _col(c)
-    # Once the layout is checked, one split yields the six numeric fields.
-    parts = F.split(s, "[/ :]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), part(5))
-    return F.when(s.rlike(DAY_FIRST_TIMESTAMP) & (part(5) < 60), ts)
+    checked = F.when(s.rlike(DAY_FIRST_TIMESTAMP), s)
+    day = F.try_to_date(checked, "d/M/yyyy H:m:s")
+    clock = F.substring_index(checked, " ", -1)
+    hour = F.substring_index(clock, ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).try_cast("int")
+    second = F.substring_index(clock, ":", -1).try_cast("int")
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second)
 
 
 def strict_iso_date(c: ColumnOrName) -> Column:
