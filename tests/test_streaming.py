@@ -96,3 +96,38 @@ def test_streamed_activation_matches_batch(spark, scratch):
     expected = real_activation_date(spark.createDataFrame(rows, schema))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert dict(map(tuple, got.collect()))["0900000001"] == dt.date(2020, 1, 1)
+
+
+def test_streamed_cross_file_dedup_keeps_the_earliest_copy(spark, scratch):
+    from dialstat.operators.calls import drop_calls_seen_in_earlier_files
+
+    inbox = f"{scratch}/inbox"
+    for i, day in enumerate(DAYS):
+        deliver(inbox, day, 1_700_000_000 + 100 * i)
+    calls.stream_cross_file_dedup(spark, inbox, f"{scratch}/out", f"{scratch}/ck", horizon="30 days")
+    expected = drop_calls_seen_in_earlier_files(batch_clean(spark, inbox))
+    assert reconcile_bags(spark.read.parquet(f"{scratch}/out"), expected).count() == 0
+
+
+def test_late_calls_are_dropped_once_their_window_closed(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    # Made-up traffic: the stream reaches 2 March 13:00 by the third file; the
+    # fourth re-delivers a 1 March call, long after its window closed. (With
+    # chained stateful steps Spark drops rows behind the previous batch's
+    # watermark, hence the extra file before the late one.)
+    lines = {
+        1: ["0900000001;0900000002;01/03/2024 09:00:00;60;351;A"],
+        2: ["0900000001;0900000002;02/03/2024 12:00:00;60;351;A"],
+        3: ["0900000002;0900000001;02/03/2024 13:00:00;9;352;A"],
+        4: ["0900000002;0900000001;01/03/2024 09:30:00;9;352;A"],
+    }
+    for i, day in enumerate(lines):
+        os.makedirs(inbox, exist_ok=True)
+        path = f"{inbox}/call_histories_202403{day:02d}.csv"
+        with open(path, "w") as f:
+            f.write("\n".join([HEADER, *lines[day]]) + "\n")
+        os.utime(path, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    calls.stream_late_call_drop(spark, inbox, f"{scratch}/out", f"{scratch}/ck", lateness="2 hours")
+    got = sorted((r.window_start, r.calls) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert (dt.datetime(2024, 3, 1, 9), 1) in got  # the late 09:30 call was not added
+    assert all(w < dt.datetime(2024, 3, 2, 12) for w, _ in got)  # later windows are still open
