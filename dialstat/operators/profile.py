@@ -129,3 +129,16 @@ def top_k_locations(clean: DataFrame, k: int = 2) -> DataFrame:
         raise ValueError("k must be at least 1")
     top = top_values(clean.where(F.col(CALLER).isNotNull()), [CALLER], LOCATION, k, "location_rank", "calls")
     return top.select(CALLER, F.col("location_rank").cast("int").alias("location_rank"), LOCATION, "calls")
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Rows holding their key's largest ``order`` value, ties all kept.
+
+    The largest value per key comes from a map-side combined aggregation and
+    the rows are matched back with a semi join on ``(keys, order)``, so no
+    window has to sort a hot key's rows in one task. Keys whose ``order`` is
+    NULL on every row keep those rows, since NULL is then their only value.
+    """
+    best = df.groupBy(*keys).agg(F.max(order).alias("_best"))
+    cond = [df[k].eqNullSafe(best[k]) for k in keys] + [df[order].eqNullSafe(best["_best"])]
+    return df.join(best, cond, "left_semi")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialstat.functions import batch_date_of_file, call_hour, is_working_hour
+from dialstat.functions import batch_date_of_file, call_hour
 from dialstat.operators.calls import CALLEE, CALLER, DURATION, IMEI, LOCATION, SOURCE, START
 from dialstat.operators.profile import WORKING_HOURS, rank_values
 
