@@ -9,11 +9,14 @@ writes those answers under its batch id. The current answer of a number is
 its entry from the highest batch id. The history table is the operator's
 state: it lives in the shared file system, survives restarts, and a batch
 replayed after a failure overwrites exactly what its first attempt wrote.
+It is partitioned by a hash bucket of the number as well, so each batch
+reads back only the buckets of the numbers it touched (dynamic partition
+pruning on the join key) rather than the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstat.operators.ownership import real_activation_date
@@ -26,18 +29,32 @@ def read_history_stream(spark: SparkSession, path: str, files_per_trigger: int =
     return spark.readStream.schema(HISTORY).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
+HISTORY_BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("phone_number")), F.lit(HISTORY_BUCKETS))
+
+
 def _update(state_path: str):
     history_path, answers_path = f"{state_path}/history", f"{state_path}/answers"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{history_path}/{BATCH_ID}={batch_id}")
+        # The history is partitioned by batch and by a hash bucket of the
+        # number, so reading back a batch's numbers prunes to their buckets.
+        batch.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{history_path}/{BATCH_ID}={batch_id}"
+        )
         spark = batch.sparkSession
-        touched = batch.select("phone_number").distinct()
+        # The numbers touched are read back from what was just written, so the
+        # source is not read a second time.
+        written = spark.read.parquet(f"{history_path}/{BATCH_ID}={batch_id}")
+        touched = written.select("bucket", "phone_number").distinct()
         history = (
             spark.read.parquet(history_path)
             .where(F.col(BATCH_ID) <= batch_id)
-            .drop(BATCH_ID)
-            .join(touched, "phone_number", "left_semi")
+            .join(touched, ["bucket", "phone_number"], "left_semi")
+            .drop(BATCH_ID, "bucket")
         )
         real_activation_date(history).write.mode("overwrite").parquet(f"{answers_path}/{BATCH_ID}={batch_id}")
 
