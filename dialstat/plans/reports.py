@@ -77,7 +77,8 @@ def caller_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def caller_profiles_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Caller profiles per calendar week (Monday start) of the call start time."""
     c = clean_calls(spark, tables_dir).where(F.col("start_time").isNotNull())
-    c = c.withColumn("week_start", F.date_trunc("week", F.col("start_time")).cast("date"))
+    # The Monday on or before the call's date, computed on the date alone.
+    c = c.withColumn("week_start", F.next_day(F.date_sub(F.to_date("start_time"), 7), "Mon"))
     return profile.caller_profile(c, group_keys=["week_start"])
 
 
