@@ -3,8 +3,8 @@
 The graph is bipartite: caller numbers on one side, IMEIs on the other, an
 edge for every pair seen in a call. Components are found by alternating
 minimum-label propagation: every IMEI takes the smallest label of its
-callers, then every caller the smallest label of its IMEIs, until no label
-changes. Each round is two grouped aggregations over the distinct edges, and
+callers, then every caller the smallest label of its IMEIs, with a pointer
+jump after each round, until no label changes. Each round is two grouped aggregations over the distinct edges, and
 the labels are checkpointed every round to the shared checkpoint folder, so
 lineage stays short and a lost executor only costs the current round.
 """
@@ -22,17 +22,27 @@ def connected_labels(edges: DataFrame, left: str, right: str, max_rounds: int =
     """Label every ``left`` node with the smallest ``left`` node of its component.
 
     ``edges`` holds distinct ``(left, right)`` pairs without NULLs. Returns
-    ``(left, label)``. Raises if the labels have not settled after
-    ``max_rounds`` rounds, rather than returning a partial answer.
+    ``(left, label)``. Each round spreads the smallest label across every
+    edge twice (to the right nodes and back) and then jumps pointers: a node
+    whose label is another node takes that node's label if smaller. The jump
+    halves long chains each round, so a path-shaped component settles in a
+    logarithmic rather than linear number of rounds. Raises if the labels
+    have not settled after ``max_rounds`` rounds rather than return a partial
+    answer.
     """
     shared_root(edges.sparkSession)
     labels = edges.select(left).distinct().select(F.col(left), F.col(left).alias("label")).checkpoint()
     for _ in range(max_rounds):
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         proposed = edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("_new"))
+        spread = labels.join(proposed, left, "left").select(
+            left, F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"), F.col("label").alias("_old")
+        )
+        # Pointer jumping: look up the label of the node named by the label.
+        hop = spread.select(F.col(left).alias("_via"), F.col("label").alias("_hop"))
         updated = (
-            labels.join(proposed, left, "left")
-            .select(left, F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"), F.col("label").alias("_old"))
+            spread.join(hop, spread["label"] == hop["_via"], "left")
+            .select(left, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"), "_old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
