@@ -4,9 +4,11 @@ The graph is bipartite: caller numbers on one side, IMEIs on the other, an
 edge for every pair seen in a call. Components are found by alternating
 minimum-label propagation: every IMEI takes the smallest label of its
 callers, then every caller the smallest label of its IMEIs, with a pointer
-jump after each round, until no label changes. Each round is two grouped aggregations over the distinct edges, and
-the labels are checkpointed every round to the shared checkpoint folder, so
-lineage stays short and a lost executor only costs the current round.
+jump after each round, until no label changes. Each round is two grouped
+aggregations over the distinct edges and one join of the labels with
+themselves, and the labels are checkpointed every round to the shared
+checkpoint folder, so lineage stays short and a lost executor only costs
+the current round.
 """
 
 from __future__ import annotations
