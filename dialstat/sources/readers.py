@@ -44,8 +44,14 @@ def spread(df: DataFrame) -> DataFrame:
     a large input already has far more splits than cores and is returned
     unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits (a remote
+        # client) keep Spark's own layout.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
