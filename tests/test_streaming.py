@@ -71,9 +71,12 @@ def test_streamed_zone_partitions_by_file_day(spark, scratch):
     inbox = f"{scratch}/inbox"
     for i, day in enumerate(DAYS):
         deliver(inbox, day, 1_700_000_000 + 100 * i)
-    calls.stream_daily_zone(spark, inbox, f"{scratch}/zone", f"{scratch}/ck")
+    calls.stream_daily_zone(spark, inbox, f"{scratch}/zone", f"{scratch}/ck", files_per_day=1)
     days = sorted({(r.batch_date, r.source_file) for r in spark.read.parquet(f"{scratch}/zone").collect()})
     assert [d.day for d, _ in days] == [1, 2, 3]
+    for day in ("2024-03-01", "2024-03-02", "2024-03-03"):
+        files = [f for f in os.listdir(f"{scratch}/zone/batch_date={day}") if f.endswith(".parquet")]
+        assert len(files) == 1
 
 
 def test_streamed_activation_matches_batch(spark, scratch):
