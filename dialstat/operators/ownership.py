@@ -374,3 +374,24 @@ def covering_periods(history: DataFrame, day: str, key: str = KEY, start: str =
     x = F.lit(day).cast("date")
     covers = (_c(start) <= x) & (_c(end).isNull() | (x < _c(end)))
     return history.where(covers).groupBy(key).agg(F.count(F.lit(1)).alias("covering_periods"))
+
+
+def recycling_gaps(history: DataFrame, key: str = KEY, start: str = START, end: str = END) -> DataFrame:
+    """Every hand-over of a number from one owner to the next, with the rest period.
+
+    One row per ownership run followed by another run: the run's number,
+    its end date, the next owner's start and ``gap_days`` between them
+    (negative when the next owner started before the run ended, NULL when
+    the run was still open). Runs are paired with an equi-join on
+    ``(number, run_number + 1)``, one row per key on each side.
+    """
+    runs = ownership_runs(history, key, start, end)
+    nxt = runs.select(key, (F.col("run_number") - 1).alias("run_number"), F.col("run_start").alias("next_start"))
+    paired = runs.join(nxt, [key, "run_number"])
+    return paired.select(
+        key,
+        "run_number",
+        "run_end",
+        "next_start",
+        F.date_diff(F.col("next_start"), F.col("run_end")).alias("gap_days"),
+    )

@@ -252,3 +252,8 @@ def location_call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataF
     from dialstat.operators.models import location_call_volume_forecast as forecast
 
     return forecast(clean_calls(spark, tables_dir))
+
+
+def recycling_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hand-over of a number to a new owner and the days it rested between owners."""
+    return ownership.recycling_gaps(history(spark, tables_dir))

@@ -84,6 +84,13 @@ runs AS (
 SELECT *, run_number = max(run_number) OVER (PARTITION BY phone_number) AS is_latest FROM runs
 """
 
+# Hand-overs between consecutive ownership runs and the days between them.
+RECYCLING_GAPS_SQL = "WITH runs_all AS (" + OWNERSHIP_RUNS_SQL + """)
+SELECT a.phone_number, a.run_number, a.run_end, b.run_start AS next_start,
+       CAST(b.run_start - a.run_end AS INTEGER) AS gap_days
+FROM runs_all a JOIN runs_all b ON a.phone_number = b.phone_number AND b.run_number = a.run_number + 1
+"""
+
 # History rows breaking clean-history assumptions, with their flags.
 HISTORY_ANOMALIES_SQL = """
 WITH o AS (
@@ -467,6 +474,7 @@ def oracle_queries() -> dict[str, str]:
         "ownership_runs": OWNERSHIP_RUNS_SQL,
         "ownership_starts_by_month": OWNERSHIP_STARTS_BY_MONTH_SQL,
         "history_anomalies": HISTORY_ANOMALIES_SQL,
+        "recycling_gaps": RECYCLING_GAPS_SQL,
         "active_numbers_on_date": ACTIVE_NUMBERS_ON_DATE_SQL,
         "reconcile_activation_dedup": RECONCILE_ACTIVATION_DEDUP_SQL,
         "parse_subscription_exports": PARSE_SUBSCRIPTION_EXPORTS_SQL,
