@@ -395,3 +395,27 @@ def recycling_gaps(history: DataFrame, key: str = KEY, start: str = START, end:
         "next_start",
         F.date_diff(F.col("next_start"), F.col("run_end")).alias("gap_days"),
     )
+
+
+def active_base_by_month(history: DataFrame, as_of: str, key: str = KEY, start: str = START, end: str = END) -> DataFrame:
+    """Numbers holding an active plan on each month's last day, up to ``as_of``.
+
+    A period is active on a day when it started on or before it and ends
+    after it (or is open). Each period is expanded into the month ends it
+    covers (a bounded count: the months of its own length, capped at
+    ``as_of``), then distinct numbers are counted per month end with a
+    map-side combined aggregation. Undated and inverted periods cover none.
+    """
+    cap = F.last_day(F.lit(as_of).cast("date"))
+    first = F.trunc(F.col(start), "month")
+    last = F.trunc(F.least(cap, F.coalesce(F.date_sub(F.col(end), 1), cap)), "month")
+    months = (
+        history.where(F.col(start).isNotNull() & (F.col(start) <= cap))
+        .where(first <= last)
+        .select(key, start, end, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+        .select(key, start, end, F.last_day("_m").alias("month_end"))
+    )
+    covered = months.where(
+        (F.col(start) <= F.col("month_end")) & (F.col(end).isNull() | (F.col("month_end") < F.col(end)))
+    )
+    return covered.groupBy("month_end").agg(F.count_distinct(key).alias("active_numbers"))

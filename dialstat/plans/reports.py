@@ -257,3 +257,8 @@ def location_call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataF
 def recycling_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hand-over of a number to a new owner and the days it rested between owners."""
     return ownership.recycling_gaps(history(spark, tables_dir))
+
+
+def active_base_by_month(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Numbers with an active plan on each month's last day, up to ``as_of``."""
+    return ownership.active_base_by_month(history(spark, tables_dir), as_of)

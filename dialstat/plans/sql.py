@@ -91,6 +91,18 @@ SELECT a.phone_number, a.run_number, a.run_end, b.run_start AS next_start,
 FROM runs_all a JOIN runs_all b ON a.phone_number = b.phone_number AND b.run_number = a.run_number + 1
 """
 
+# Numbers with a period covering each month end up to 2024-03-31.
+ACTIVE_BASE_BY_MONTH_SQL = """
+WITH m AS (
+  SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS month_end
+  FROM range((SELECT date_trunc('month', min(activation_date)) FROM subscriptions),
+             DATE '2024-03-01' + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(d))
+SELECT m.month_end, count(DISTINCT s.phone_number) AS active_numbers
+FROM m JOIN subscriptions s
+  ON s.activation_date <= m.month_end AND (s.deactivation_date IS NULL OR m.month_end < s.deactivation_date)
+GROUP BY 1
+"""
+
 # History rows breaking clean-history assumptions, with their flags.
 HISTORY_ANOMALIES_SQL = """
 WITH o AS (
@@ -475,6 +487,7 @@ def oracle_queries() -> dict[str, str]:
         "ownership_starts_by_month": OWNERSHIP_STARTS_BY_MONTH_SQL,
         "history_anomalies": HISTORY_ANOMALIES_SQL,
         "recycling_gaps": RECYCLING_GAPS_SQL,
+        "active_base_by_month": ACTIVE_BASE_BY_MONTH_SQL,
         "active_numbers_on_date": ACTIVE_NUMBERS_ON_DATE_SQL,
         "reconcile_activation_dedup": RECONCILE_ACTIVATION_DEDUP_SQL,
         "parse_subscription_exports": PARSE_SUBSCRIPTION_EXPORTS_SQL,
