@@ -25,7 +25,7 @@ def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-# The eight worked cases: three small histories reusing numbers, with their answers.
+# Made-up numbers. The eight worked cases: three small histories reusing numbers, with their answers.
 GOLDEN = [
     (
         [

@@ -81,6 +81,7 @@ def digest(folder):
 
 @pytest.fixture()
 def raw_folder(scratch):
+    # Three made-up daily files with deliberately dirty values.
     raw = f"{scratch}/raw"
     d1, d2, d3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
     write_day(raw, d1, ["0900000001;0900000002;01/03/2024 09:00:00;60;351;A", "0900000001;0900000002;01/03/2024 09:00:00;60s;0351;A"])

@@ -13,6 +13,7 @@ from dialstat.operators.reconcile import reconcile_bags
 from dialstat.sources.readers import read_call_files
 from dialstat.streaming import activation, calls
 
+# Daily call files made up for the tests, dirty values included on purpose.
 HEADER = "from_phone_number;to_phone_number;start_time;call_duration;imei;location"
 
 DAYS = {
