@@ -13,14 +13,17 @@ look up their places by rank.
 
 from __future__ import annotations
 
+import base64
 import bisect
-import os
+import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,42 +31,49 @@ from dialstat.llm.shared import written
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-#: White space next to a space: only there can a token's edge depend on what follows the space.
-_UNSAFE_SPACES = r"\s \s|\s | \s"
+#: How byte-level vocabularies split a text before joining bytes to tokens.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens may join neighbouring white space, so texts with such are tokenised whole.
+_JOINED_SPACES = re.compile(r"\s\s")
 
 
 class WordTokenizer:
     """Token ids of whole texts, each distinct word being tokenised once.
 
-    For byte-level vocabularies that never join characters across a single
-    space. Texts with other white space around spaces are tokenised whole.
+    For byte-level vocabularies whose tokens hold at most one space, in front,
+    and never letters with punctuation.
     """
 
-    def __init__(self, path: str, limit: int = 400_000) -> None:
-        import re
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    def __init__(self, path: str, limit: int = 800_000) -> None:
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encode_whole = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
         self.limit = limit
-        self.unsafe = re.compile(_UNSAFE_SPACES)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian 32-bit numbers."""
-        split = [[text] if self.unsafe.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
+        split = [self._split(text) for text in texts]
+        new = {word for words in split for word in words if word not in self.known}
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
-            new = list({word for words in split for word in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+            new = {word for words in split for word in words}
+        # A full stop or comma after a letter is a token of its own.
+        ended = {word for word in new if len(word) > 2 and word[-1] in ".," and word[-2].isalpha()}
+        self._add([word for word in {*(new - ended), *(word[:-1] for word in ended), ".", ","} if word not in self.known])
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _split(self, text: str) -> list[str]:
+        if "\0" in text or _JOINED_SPACES.search(text):
+            return [text]
+        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+
+    def _add(self, words: list[str]) -> None:
+        for word in words:
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids) if (ids := self.encode_whole(word)) else b""
+
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
@@ -73,8 +83,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separ
 
     A document is its token ids and the ``separator``. Only documents longer
     than ``capacity`` are cut: all their pieces but the first are full. NULL
-    texts count as empty. ``tokenizer`` is the path of the vocabulary, which
-    every executor must have.
+    texts count as empty. ``tokenizer`` is the path of a byte-level vocabulary in
+    the form of ranks, which every executor must have.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ COMPARISON_KEY = "comparison run"
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
