@@ -35,7 +35,7 @@ def _induce(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray, starts: n
     only suffixes that stay in their bucket need another turn.
     """
     n, symbols = len(text), len(starts) - 1
-    order = np.full(n, -1, np.int64)
+    order = np.full(n, -1, leftmost.dtype)
     first = text[leftmost]
     tails = np.searchsorted(first, np.arange(symbols + 1))
     heads = starts[:-1].copy()
@@ -86,17 +86,26 @@ def _induce(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray, starts: n
 
 
 def _order_names(names: np.ndarray, depth: int) -> np.ndarray:
-    """The suffixes of ``names`` in order of their first ``depth`` names, by doubling what is compared."""
-    rank, reach = names.astype(np.int64), 1
+    """The suffixes of ``names`` in order of their first ``depth`` names.
+
+    Each round compares three times as many names as the one before, or twice
+    as many where three ranks don't fit into one number.
+    """
+    rank, reach = names, 1
     while True:
-        following = np.zeros_like(rank)
-        following[:-reach] = rank[reach:] + 1
-        key = rank * (int(rank.max()) + 2) + following
+        size = int(rank.max()) + 2
+        steps = 3 if size < 1 << 21 else 2
+        key = rank
+        for k in range(1, steps):
+            following = np.zeros_like(rank)
+            following[: max(len(rank) - k * reach, 0)] = rank[k * reach :] + 1
+            key = key * size + following
         order = np.argsort(key)
-        changes = np.r_[False, key[order[1:]] != key[order[:-1]]]
+        ranked = key[order]
+        changes = np.r_[False, ranked[1:] != ranked[:-1]]
         rank = np.empty_like(rank)
         rank[order] = np.cumsum(changes)
-        reach *= 2
+        reach *= steps
         if reach >= depth or reach >= len(names) or changes[1:].all():
             return order
 
@@ -112,9 +121,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """
     small = _smaller_than_next(text)
     starts = np.r_[0, np.cumsum(np.bincount(text))]
-    leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    leftmost = (np.flatnonzero(small[1:] & ~small[:-1]) + 1).astype(np.int32 if len(text) < 1 << 31 else np.int64)
     rough = _induce(text, small, leftmost[np.argsort(text[leftmost], kind="stable")], starts)
-    place = np.full(len(text), -1, np.int64)
+    place = np.full(len(text), -1, leftmost.dtype)
     place[leftmost] = np.arange(len(leftmost))
     order = place[rough]
     order = order[order >= 0]
