@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialstat.llm.shared import let, words_of
+from dialstat.llm.shared import let, words_of, written
 
 _WORDS = "__words"
 _WINDOWS = "__windows"
@@ -107,7 +107,7 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", sa
     rows = docs.select(F.col(text).alias("text")).where(F.length("text") <= 50_000).limit(sample_rows).collect()
     if not rows:
         return list(rules)
-    sample = with_words(spark.createDataFrame(rows, "text string"), "text")
+    sample = written(with_words(spark.createDataFrame(rows, "text string"), "text"), "quality-sample")
     gains = {}
     for rule in rules:
         began = time.perf_counter()
@@ -132,7 +132,9 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + STYLE_
     ``kept`` is replaced; all others pass through.
     """
     verdict = cascade(order_rules(docs, rules, text), F.coalesce(F.col(text), F.lit("")))
-    return with_words(docs, text).withColumn("kept", verdict).drop(_WORDS, _WINDOWS)
+    others = [c for c in docs.columns if c != "kept"]
+    # As a generated column the verdict is computed once, also where a filter on it follows.
+    return with_words(docs, text).select(*others, F.explode_outer(F.array(verdict)).alias("kept"))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
