@@ -20,7 +20,7 @@ from dialstat.operators.calls import CALLER, IMEI
 from dialstat.sources.workspace import shared_root
 
 
-def connected_labels(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
+def connected_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``left`` node with the smallest ``left`` node of its component.
 
     ``edges`` holds distinct ``(left, right)`` pairs without NULLs. Returns
@@ -28,13 +28,12 @@ def connected_labels(edges: DataFrame, left: str, right: str, max_rounds: int =
     edge twice (to the right nodes and back) and then jumps pointers: a node
     whose label is another node takes that node's label if smaller. The jump
     halves long chains each round, so a path-shaped component settles in a
-    logarithmic rather than linear number of rounds. Raises if the labels
-    have not settled after ``max_rounds`` rounds rather than return a partial
-    answer.
+    logarithmic rather than linear number of rounds. The rounds go on until no
+    label changes.
     """
     shared_root(edges.sparkSession)
     labels = edges.select(left).distinct().select(F.col(left), F.col(left).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         proposed = edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("_new"))
         spread = labels.join(proposed, left, "left").select(
@@ -51,7 +50,6 @@ def connected_labels(edges: DataFrame, left: str, right: str, max_rounds: int =
         labels = updated.drop("_old")
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def handset_linked_number_groups(clean: DataFrame) -> DataFrame:

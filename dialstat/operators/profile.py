@@ -25,7 +25,7 @@ WORKING_HOURS = (8, 17)
 def _metric_columns(hours: tuple[int, int]) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("number_of_call"),
-        F.sum(DURATION).alias("total_call_duration"),
+        F.try_sum(DURATION).alias("total_call_duration"),
         F.count_if(is_working_hour(START, *hours)).alias("call_in_working_hour"),
     ]
 

@@ -199,7 +199,7 @@ def handset_linked_number_groups(spark: SparkSession, tables_dir: str) -> DataFr
 
 def callers_without_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Callers whose number, as exact text, has no plan history, with their calls."""
-    numbers = history(spark, tables_dir).select(F.col("phone_number").alias("from_phone_number"))
+    numbers = history(spark, tables_dir).select(F.col("phone_number").alias("from_phone_number")).distinct()
     counts = (
         clean_calls(spark, tables_dir)
         .where(F.col("from_phone_number").isNotNull())
@@ -212,7 +212,7 @@ def callers_without_subscription(spark: SparkSession, tables_dir: str) -> DataFr
 def silent_active_numbers(spark: SparkSession, tables_dir: str, day: str = AS_OF) -> DataFrame:
     """Numbers active on ``day`` that made no call at all."""
     active = active_numbers_on_date(spark, tables_dir, day).select("phone_number", "real_activation_date")
-    callers = clean_calls(spark, tables_dir).select(F.col("from_phone_number").alias("phone_number"))
+    callers = clean_calls(spark, tables_dir).select(F.col("from_phone_number").alias("phone_number")).distinct()
     return active.join(callers, "phone_number", "left_anti")
 
 

@@ -35,27 +35,6 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least as many tasks as the cluster has cores.
-
-    A small table stored as one Parquet row group is read by a single task
-    however many cores there are, and the cleaning done right after the
-    scan then runs single-threaded. Such a scan is redistributed round-robin;
-    a large input already has far more splits than cores and is returned
-    unchanged, without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits (a remote
-        # client) keep Spark's own layout.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None, sep: str = ",") -> DataFrame:
     """Read CSV or Parquet; CSV without a schema keeps all values as text."""
     if fmt == "parquet":

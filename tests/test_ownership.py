@@ -25,43 +25,33 @@ def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-# Made-up numbers. The eight worked cases: three small histories reusing numbers, with their answers.
+# Made-up numbers, with answers worked out by hand.
 GOLDEN = [
-    (
+    (  # a plan switch, a rest, and another switch by the next owner; one owner only; one period only
         [
-            ("0987000001", "2016-03-01", "2016-05-01"),
-            ("0987000002", "2016-02-01", "2016-03-01"),
-            ("0987000001", "2016-01-01", "2016-03-01"),
-            ("0987000001", "2016-12-01", None),
-            ("0987000002", "2016-05-01", None),
-            ("0987000001", "2016-09-01", "2016-12-01"),
-            ("0987000003", "2016-01-01", "2016-01-10"),
-            ("0987000002", "2016-03-01", "2016-05-01"),
-            ("0987000001", "2016-06-01", "2016-09-01"),
+            ("0911222333", "2020-02-20", None),
+            ("0911222333", "2019-02-10", "2019-04-02"),
+            ("0911222333", "2020-01-05", "2020-02-20"),
+            ("0911222333", "2019-04-02", "2019-07-15"),
+            ("0911222334", "2021-06-30", "2021-09-09"),
+            ("0911222334", "2021-06-01", "2021-06-30"),
+            ("0911222335", "2022-11-11", None),
         ],
-        {("0987000001", "2016-06-01"), ("0987000002", "2016-02-01"), ("0987000003", "2016-01-01")},
+        {("0911222333", "2020-01-05"), ("0911222334", "2021-06-01"), ("0911222335", "2022-11-11")},
     ),
-    (
+    (  # a period after an open one that came twice; an overlap
         [
-            ("0987000001", "2018-03-01", "2018-05-01"),
-            ("0987000001", "2018-05-01", "2018-06-01"),
-            ("0987000002", "2018-03-01", "2018-05-01"),
-            ("0987000002", "2018-06-01", "2018-07-01"),
-            ("0987000003", "2018-06-01", None),
-            ("0987000003", "2018-06-01", None),
-            ("0987000003", "2018-06-07", None),
+            ("0911222336", "2017-05-05", None),
+            ("0911222336", "2017-08-01", "2017-09-01"),
+            ("0911222336", "2017-05-05", None),
+            ("0911222337", "2015-03-01", "2015-08-01"),
+            ("0911222337", "2015-01-01", "2015-06-01"),
         ],
-        {("0987000001", "2018-03-01"), ("0987000002", "2018-06-01"), ("0987000003", "2018-06-07")},
+        {("0911222336", "2017-08-01"), ("0911222337", "2015-03-01")},
     ),
-    (
-        [
-            ("0987000001", "2016-03-01", "2016-05-01"),
-            ("0987000001", "2016-05-01", "2016-12-01"),
-            ("0987000001", "2017-01-01", "2017-05-01"),
-            ("0987000002", "2018-01-01", "2018-02-01"),
-            ("0987000002", "2018-05-01", "2018-02-01"),
-        ],
-        {("0987000001", "2017-01-01"), ("0987000002", "2018-05-01")},
+    (  # an end before its start
+        [("0911222338", "2014-04-01", "2014-03-01"), ("0911222338", "2014-01-01", "2014-02-01")],
+        {("0911222338", "2014-04-01")},
     ),
 ]
 

@@ -68,6 +68,22 @@ def test_streamed_totals_and_hourly_traffic(spark, scratch):
     assert (dt.datetime(2024, 3, 1, 11), "B", 1) in got  # a late call lands in its own window
 
 
+def test_no_call_is_lost_to_late_files_or_wrong_dates(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    # Made-up calls: the newest file comes first and holds a call dated 2030.
+    files = {20: ["0900000001;0900000002;01/01/2030 09:00:00;60;351;A"], 1: ["0900000001;0900000002;01/03/2024 09:00:00;60;351;A"], 9: DAYS[3]}
+    for i, (day, lines) in enumerate(files.items()):
+        path = f"{inbox}/call_histories_202403{day:02d}.csv"
+        with open(path, "w") as f:
+            f.write("\n".join([HEADER, *lines]) + "\n")
+        os.utime(path, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+        calls.stream_clean_calls(spark, inbox, f"{scratch}/out", f"{scratch}/ck")
+    assert reconcile_bags(spark.read.parquet(f"{scratch}/out"), batch_clean(spark, inbox)).count() == 0
+    hourly = calls.stream_hourly_location_traffic(spark, inbox, f"{scratch}/hlog", f"{scratch}/hck")
+    assert sum(r.calls for r in hourly.collect()) == 4
+
+
 def test_streamed_zone_partitions_by_file_day(spark, scratch):
     inbox = f"{scratch}/inbox"
     for i, day in enumerate(DAYS):
