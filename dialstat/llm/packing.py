@@ -75,6 +75,7 @@ class WordTokenizer:
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids) if (ids := self.encode_whole(word)) else b""
 
 
+#: Kept between the tasks of a worker, as most words come again.
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
@@ -88,8 +89,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separ
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizers.setdefault(tokenizer, None) or WordTokenizer(tokenizer)
-        _tokenizers[tokenizer] = encoder
+        if tokenizer not in _tokenizers:
+            _tokenizers[tokenizer] = WordTokenizer(tokenizer)
+        encoder = _tokenizers[tokenizer]
         end = np.array([separator], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
