@@ -115,5 +115,10 @@ def normal_phone_number(c: ColumnOrName) -> Column:
 
 
 def fold_location(c: ColumnOrName) -> Column:
-    """Trim surrounding white space and upper-case a cell name."""
-    return F.upper(_strip(_col(c)))
+    """Trim surrounding white space and upper-case a cell name.
+
+    Characters keep their number: one whose upper-case form is longer, as that
+    of the German sharp s, stays as it is.
+    """
+    letters = F.regexp_extract_all(_strip(_col(c)), F.lit("(?s)."), F.lit(0))
+    return F.array_join(F.transform(letters, lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(x)), "")

@@ -179,27 +179,13 @@ def caller_number_variants(raw: DataFrame) -> DataFrame:
     return spelling_variants(raw, CALLER, normal_phone_number(CALLER), ("normal_number", "forms", "form_list", "rows"))
 
 
-def _same_call(left: str, right: str) -> Column:
-    cond = F.lit(True)
-    for c in CALL_COLUMNS:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
-
-
 def drop_calls_seen_in_earlier_files(clean: DataFrame) -> DataFrame:
     """Keep each call only in the earliest daily file that delivered it.
 
-    A call is its six columns besides ``source_file``, NULLs equal. Each
-    file's calls are checked against those of earlier files with an anti
-    join; since cleaning already removed repeats within a file, a call has
-    at most one copy per file, which bounds the join's fan-out by the number
-    of files.
+    A call is its six columns besides ``source_file``, NULLs equal. One
+    aggregation with a map-side part finds its first file.
     """
-    return clean.alias("x").join(
-        clean.select(*CLEAN_COLUMNS).alias("y"),
-        _same_call("x", "y") & (F.col(f"y.{SOURCE}") < F.col(f"x.{SOURCE}")),
-        "left_anti",
-    )
+    return clean.groupBy(*CALL_COLUMNS).agg(F.min(SOURCE).alias(SOURCE))
 
 
 def resent_calls(clean: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Aggregating identical rows into ``(row, count)`` lets skewed inputs shrink
 before a shuffle; some results are bags, though, and need the copies again.
-A count is never expanded inside a single task when it is large: it is cut
-into chunks that are spread across partitions first, so a row repeated a
-billion times does not land in one task.
+Every count is cut into chunks that are spread across partitions first, so a
+row repeated a billion times does not land in one task.
 """
 
 from __future__ import annotations
@@ -22,22 +21,10 @@ def expand_counts(df: DataFrame, count_col: str, index_col: str | None = None, c
     position, 1 to count, as a ``long``.
     """
     cols = [c for c in df.columns if c != count_col]
-    n = F.col(count_col)
-    one = F.lit(1).cast("long")
-    positive = df.where(n >= 1)
-    small = positive.where(n <= chunk).select(*cols, F.explode(F.sequence(one, n.cast("long"))).alias("_copy"))
-    big = (
-        positive.where(n > chunk)
-        .select(*cols, n, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))).alias("_chunk"))
-        .repartition("_chunk", *cols)
-        .select(
-            *cols,
-            F.explode(
-                F.sequence(F.col("_chunk") * chunk + 1, F.least(F.col("_chunk") * chunk + chunk, n.cast("long")))
-            ).alias("_copy"),
-        )
-    )
-    out = small.unionByName(big)
+    n = F.col(count_col).cast("long")
+    chunks = df.where(n >= 1).withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), n, F.lit(chunk).cast("long"))))
+    copies = F.explode(F.sequence(F.col("_first"), F.least(F.col("_first") + (chunk - 1), n)))
+    out = chunks.repartition("_first", *cols).select(*cols, copies.alias("_copy"))
     if index_col is None:
         return out.drop("_copy")
     return out.withColumnRenamed("_copy", index_col)

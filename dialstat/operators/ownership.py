@@ -382,12 +382,20 @@ def recycling_gaps(history: DataFrame, key: str = KEY, start: str = START, end:
     One row per ownership run followed by another run: the run's number,
     its end date, the next owner's start and ``gap_days`` between them
     (negative when the next owner started before the run ended, NULL when
-    the run was still open). Runs are paired with an equi-join on
-    ``(number, run_number + 1)``, one row per key on each side.
+    the run was still open). Each run is listed under its own number and under
+    that of the run before, so one aggregation pairs it with its successor.
     """
-    runs = ownership_runs(history, key, start, end)
-    nxt = runs.select(key, (F.col("run_number") - 1).alias("run_number"), F.col("run_start").alias("next_start"))
-    paired = runs.join(nxt, [key, "run_number"])
+    none = F.lit(None).cast("date")
+    own = F.struct("run_number", F.col("run_end"), none.alias("next_start"))
+    before = F.struct((F.col("run_number") - 1).alias("run_number"), none.alias("run_end"), F.col("run_start").alias("next_start"))
+    paired = (
+        ownership_runs(history, key, start, end)
+        .where(F.col(key).isNotNull())
+        .select(key, F.inline(F.array(own, before)))
+        .groupBy(key, "run_number")
+        .agg(F.max("run_end").alias("run_end"), F.max("next_start").alias("next_start"), F.count(F.lit(1)).alias("_n"))
+        .where("run_number >= 1 and _n = 2")
+    )
     return paired.select(
         key,
         "run_number",
@@ -406,7 +414,8 @@ def active_base_by_month(history: DataFrame, as_of: str, key: str = KEY, start:
     ``as_of``), then distinct numbers are counted per month end with a
     map-side combined aggregation. Undated and inverted periods cover none.
     """
-    cap = F.last_day(F.lit(as_of).cast("date"))
+    # The last month end that is not after the day.
+    cap = F.date_sub(F.trunc(F.date_add(F.lit(as_of).cast("date"), 1), "month"), 1)
     first = F.trunc(F.col(start), "month")
     last = F.trunc(F.least(cap, F.coalesce(F.date_sub(F.col(end), 1), cap)), "month")
     months = (

@@ -276,3 +276,39 @@ def sample_calls_per_file(clean: DataFrame, fraction: float = 0.01, seed: int =
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in clean.columns])
     u = (F.pmod(draw, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
     return clean.where(u < fraction)
+
+
+def peak_simultaneous_calls(calls: DataFrame) -> DataFrame:
+    """Per cell, the largest number of calls in progress at once and when it was first reached.
+
+    A call lasts from its start until ``call_duration`` seconds later, that
+    second excluded; calls without a cell, a start or a positive duration don't
+    count. Starts and ends are first netted per cell and second. Days are then
+    summed up one after the other, and each day's seconds within the day, so
+    that no task sorts more than a day of one cell.
+    """
+    day = F.to_date(START)
+    second = F.date_diff(day, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(START) * 3600 + F.minute(START) * 60 + F.second(START)
+    timed = calls.where(F.col(LOCATION).isNotNull() & F.col(START).isNotNull() & (F.col(DURATION) > 0)).select(LOCATION, START, second.alias("_from"), DURATION)
+    begins = F.struct(F.col("_from").alias("_at"), F.lit(1).alias("_change"), F.col(START).alias("_start"))
+    # A call whose end is beyond all numbers never ends.
+    ends = F.struct(F.try_add(F.col("_from"), F.col(DURATION)).alias("_at"), F.lit(-1).alias("_change"), F.lit(None).cast("timestamp_ntz").alias("_start"))
+    net = (
+        timed.select(LOCATION, F.inline(F.array(begins, ends)))
+        .where(F.col("_at").isNotNull())
+        .groupBy(LOCATION, "_at")
+        .agg(F.sum("_change").alias("_change"), F.min("_start").alias("_start"))
+        .withColumn("_day", F.floor(F.col("_at") / 86400))
+    )
+    in_day = Window.partitionBy(LOCATION, "_day").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = net.withColumn("_busy", F.sum("_change").over(in_day)).groupBy(LOCATION, "_day").agg(
+        F.sum("_change").alias("_change"), F.max(F.struct("_busy", (-F.col("_at")).alias("_early"), "_start")).alias("_top")
+    )
+    before = Window.partitionBy(LOCATION).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.struct((F.col("_top._busy") + F.coalesce(F.sum("_change").over(before), F.lit(0))).alias("calls"), "_top._early", "_top._start")
+    return (
+        days.select(LOCATION, peak.alias("_peak"))
+        .groupBy(LOCATION)
+        .agg(F.max("_peak").alias("_peak"))
+        .select(LOCATION, F.col("_peak.calls").alias("peak_calls"), F.col("_peak._start").alias("peak_start"))
+    )

@@ -11,7 +11,10 @@ from dialstat.sources.schemas import HISTORY
 
 SUBSCRIPTIONS = "subscriptions"
 SUBSCRIPTION_EXPORTS = "subscription_exports"
+SUBSCRIPTION_CHANGES = "subscription_changes"
+LATER_EXPORTS = "subscription_exports_2024"
 CALL_RECORDS = "call_records"
+LATER_CALLS = "call_records_april"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,6 +34,12 @@ def raw_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, CALL_RECORDS)
 
 
+def clean_calls_of_both_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned calls of both call tables, matched by column name."""
+    first = raw_calls(spark, tables_dir)
+    return clean_call_records(first.unionByName(table(spark, tables_dir, LATER_CALLS).select(first.columns)))
+
+
 def clean_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, per-file duplicate-free calls of the raw call table."""
     return clean_call_records(raw_calls(spark, tables_dir))

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstat.operators import calls as calls_ops
-from dialstat.operators import graph, ownership, profile, reconcile, traffic
+from dialstat.operators import graph, months, ownership, profile, reconcile, traffic
+from dialstat.plans import catalog
+from dialstat.plans.activation import merge_exports
 from dialstat.plans.catalog import clean_calls, history, raw_calls
 
 AS_OF = "2024-03-31"
@@ -262,3 +264,24 @@ def recycling_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_base_by_month(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Numbers with an active plan on each month's last day, up to ``as_of``."""
     return ownership.active_base_by_month(history(spark, tables_dir), as_of)
+
+
+def export_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed history from all monthly exports, the latest export of a period winning."""
+    exports = catalog.table(spark, tables_dir, catalog.SUBSCRIPTION_EXPORTS)
+    return merge_exports(exports.unionByName(catalog.table(spark, tables_dir, catalog.LATER_EXPORTS)))
+
+
+def monthly_caller_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How callers' profiles changed between consecutive months."""
+    return months.monthly_profile_changes(catalog.clean_calls_of_both_months(spark, tables_dir))
+
+
+def number_change_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers that were probably replaced by another on the same handset."""
+    return months.number_change_candidates(catalog.clean_calls_of_both_months(spark, tables_dir))
+
+
+def peak_simultaneous_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest moment of every cell, re-sent calls counted once."""
+    return traffic.peak_simultaneous_calls(calls_ops.drop_calls_seen_in_earlier_files(clean_calls(spark, tables_dir)))

@@ -7,16 +7,20 @@ inference would turn the phone number ``0900...`` into ``900...``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dialstat.sources import schemas
 
 FORMATS = ("csv", "parquet")
+_CALLS_AS_READ = StructType([*schemas.RAW_CALLS.fields, StructField(schemas.SOURCE_FILE, StringType())])
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType, sep: str = ",") -> DataFrame:
     """CSV with a header row under a declared schema, columns bound by position."""
     return spark.read.schema(schema).csv(path, header=True, sep=sep, mode="PERMISSIVE")
 
@@ -46,12 +50,25 @@ def read_table(spark: SparkSession, path: str, fmt: str, schema: StructType | No
     raise ValueError(f"unsupported format {fmt!r}; expected one of {FORMATS}")
 
 
-def read_call_files(spark: SparkSession, path: str, schema: StructType | None = schemas.RAW_CALLS) -> DataFrame:
+def read_call_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw semicolon-separated daily call files, all text, plus ``source_file``.
 
-    ``source_file`` is the base name of the file each row came from, taken
-    from the file metadata so it costs no extra read. With ``schema=None`` the
-    header names are used and unknown columns pass through.
+    Columns are matched by each file's own header, so files may order them
+    differently. The declared call columns come first, then any further ones;
+    a column that a file lacks is NULL for its rows. ``source_file`` is the
+    base name of the file a row came from. Files with equal headers are read
+    together, so the plan grows with the number of layouts, not of files.
     """
-    df = read_table(spark, path, "csv", schema, sep=";")
-    return df.withColumn(schemas.SOURCE_FILE, F.regexp_extract(F.col("_metadata.file_name"), r"([^/]*)$", 1))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(lambda file: tuple(read_csv_header(spark, file, sep=";").columns), files)
+        for file, header in zip(files, headers, strict=True):
+            layouts.setdefault(header, []).append(file)
+    rows = spark.createDataFrame([], _CALLS_AS_READ)
+    for header, alike in layouts.items():
+        if header:
+            part = read_csv_typed(spark, alike, StructType([StructField(c, StringType()) for c in header]), sep=";")
+            part = part.withColumn(schemas.SOURCE_FILE, F.regexp_extract(F.col("_metadata.file_name"), r"([^/]*)$", 1))
+            rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows

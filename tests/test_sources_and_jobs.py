@@ -11,7 +11,9 @@ import pytest
 
 from dialstat.operators.reconcile import reconcile_bags
 from dialstat.plans import daily
-from dialstat.plans.activation import activation_job, read_result
+from dialstat.operators.calls import clean_call_records
+from dialstat.plans.activation import activation_job, activation_job_from_exports, merge_exports, publish_activation_update, read_result
+from dialstat.sources.readers import read_call_files, read_table
 from dialstat.sources.writers import write_table
 
 
@@ -19,6 +21,10 @@ def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def rows_of_any(df):
+    return [tuple(r) for r in df.collect()]
+
+
 @pytest.fixture()
 def result(spark):
     return spark.createDataFrame(
@@ -113,3 +119,131 @@ def test_daily_job_restart_and_reprocess(spark, scratch, raw_folder):
     assert {r.from_phone_number for r in day.collect()} == {"0900000001", "0900000002"}
     assert digest(f"{application}/batch_date=2024-03-01") + digest(f"{application}/batch_date=2024-03-03") == other_days
     assert reconcile_bags(daily.read_zone(spark, application), full).count() == 0
+
+
+DAY = dt.date(2024, 3, 2)
+
+
+def day_rows(spark, path):
+    return rows_of(daily.read_zone(spark, path).where("batch_date = '2024-03-02'").select("from_phone_number"))
+
+
+@pytest.mark.parametrize(
+    "lines,processed_rows",
+    [([], 0), ([";0900000003;02/03/2024 10:00:00;5;351;B"], 1)],
+    ids=["no rows", "no known caller"],
+)
+def test_a_resent_file_replaces_all_rows_of_its_day(spark, scratch, raw_folder, lines, processed_rows):
+    processed, application = f"{scratch}/processed", f"{scratch}/application"
+    daily.daily_call_job(spark, raw_folder, processed, application)
+    others = digest(f"{application}/batch_date=2024-03-01")
+    write_day(raw_folder, DAY, lines)
+    assert daily.reprocess_call_day(spark, raw_folder, processed, application, DAY).count() == 0
+    assert len(day_rows(spark, processed)) == processed_rows
+    assert day_rows(spark, application) == []
+    assert digest(f"{application}/batch_date=2024-03-01") == others
+    before = digest(scratch)
+    daily.restart_daily_call_job(spark, raw_folder, processed, application)
+    assert digest(scratch) == before  # a day without calls is complete
+
+
+def test_first_run_over_a_file_with_only_a_header(spark, scratch):
+    write_day(f"{scratch}/raw", DAY, [])
+    assert daily.daily_call_job(spark, f"{scratch}/raw", f"{scratch}/p", f"{scratch}/a").count() == 0
+
+
+def test_restart_redoes_a_day_stopped_between_the_zones(spark, scratch, raw_folder, monkeypatch):
+    processed, application = f"{scratch}/processed", f"{scratch}/application"
+    daily.daily_call_job(spark, raw_folder, processed, application)
+    # The corrected file has as many rows and callers as the first one.
+    write_day(raw_folder, DAY, ["0900000007;0900000003;1/3/2024 23:0:0;5;351;B", "0900000008;0900000001;02/03/2024 10:00:00;7;352;A"])
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(daily, "caller_profile", stop)
+        with pytest.raises(RuntimeError):
+            daily.reprocess_call_day(spark, raw_folder, processed, application, DAY)
+    daily.restart_daily_call_job(spark, raw_folder, processed, application)
+    assert day_rows(spark, application) == [("0900000007",), ("0900000008",)]
+
+
+def test_call_files_are_read_by_their_headers(spark, scratch):
+    # Made-up calls in two layouts; the second has one more column.
+    os.makedirs(f"{scratch}/raw files")
+    with open(f"{scratch}/raw files/call_histories_20240301.csv", "w") as f:
+        f.write("from_phone_number;to_phone_number;start_time;call_duration;imei;location\n1;2;01/03/2024 09:00:00;60;351;A\n")
+    with open(f"{scratch}/raw files/call_histories_20240401.csv", "w") as f:
+        f.write("to_phone_number;call_type;from_phone_number;location;start_time;imei;call_duration\n2; Voice;1;A;01/04/2024 09:00:00;351;60\n")
+    open(f"{scratch}/raw files/call_histories_20240402.csv", "w").close()
+    got = clean_call_records(read_call_files(spark, f"{scratch}/raw files"))
+    assert got.columns[-2:] == ["source_file", "call_type"]
+    columns = ["from_phone_number", "to_phone_number", "call_duration", "imei", "location", "call_type", "source_file"]
+    assert set(rows_of_any(got.select(columns))) == {
+        ("1", "2", 60, "351", "A", None, "call_histories_20240301.csv"),
+        ("1", "2", 60, "351", "A", " Voice", "call_histories_20240401.csv"),
+    }
+
+
+def test_csv_without_a_schema_keeps_text(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write("phone_number,activation_date\n0900000001,2020-01-01\n")
+    table = read_table(spark, f"{scratch}/a.csv", "csv")
+    assert table.dtypes == [("phone_number", "string"), ("activation_date", "string")]
+    assert rows_of(table) == [("0900000001", "2020-01-01")]
+
+
+def test_exact_file_count_for_few_rows(spark, scratch):
+    write_table(spark.range(0, 20, 1, 8), f"{scratch}/out", "csv", files=16)
+    assert len(glob.glob(f"{scratch}/out/part-*.csv")) == 16
+
+
+def test_activation_job_from_exports(spark, scratch):
+    os.makedirs(f"{scratch}/exports")
+    with open(f"{scratch}/exports/subscribers_202401.csv", "w") as f:
+        f.write("phone_number,activation_date,deactivation_date\n1,2020-01-01,2020-02-01\n1,2020-02-01,\n2,2020-13-01,\n")
+    got = activation_job_from_exports(spark, f"{scratch}/exports", f"{scratch}/out")
+    assert rows_of(got) == [("1", dt.date(2020, 1, 1)), ("2", None)]
+    assert len(glob.glob(f"{scratch}/out/part-*.csv")) == 1
+
+
+def test_later_exports_replace_earlier_rows_of_a_period(spark):
+    rows = [
+        ("01.csv", "1", "2020-01-01", "2020-02-01"),
+        ("02.csv", "1", "2020-01-01", None),
+        ("02.csv", "1", "2020-01-01", None),
+        ("02.csv", "1", "2020-01-01", "2020-03-01"),
+        ("01.csv", "1", "2021-01-01", None),
+        ("01.csv", "1", "no date", None),
+        ("02.csv", "1", None, None),
+        ("02.csv", None, "2020-01-01", None),
+    ]
+    d = dt.date
+    got = merge_exports(spark.createDataFrame(rows, "export_file string, phone_number string, activation_date string, deactivation_date string"))
+    assert set(rows_of_any(got)) == {
+        ("02.csv", "1", d(2020, 1, 1), None),
+        ("02.csv", "1", d(2020, 1, 1), d(2020, 3, 1)),
+        ("01.csv", "1", d(2021, 1, 1), None),
+        ("01.csv", "1", None, None),
+        ("02.csv", "1", None, None),
+        ("02.csv", None, d(2020, 1, 1), None),
+    }
+    assert got.count() == 6
+
+
+def test_publishing_lists_new_and_moved_numbers(spark, scratch):
+    schema = "phone_number string, activation_date date, deactivation_date date"
+    d = dt.date
+    old = spark.createDataFrame([("1", d(2020, 1, 1), d(2020, 2, 1)), ("2", d(2020, 1, 1), None), ("4", None, None)], schema)
+    late = spark.createDataFrame([("1", d(2021, 1, 1), None), ("3", None, None), ("2", d(2020, 1, 1), None)], schema)
+    release = f"{scratch}/release"
+    activation_job_input = f"{scratch}/history"
+    old.write.parquet(activation_job_input)
+    activation_job(spark, activation_job_input, release, "parquet", output_fmt="csv")
+    with pytest.raises(ValueError):
+        publish_activation_update(spark, old.where("false"), release, f"{scratch}/none")
+    assert read_result(spark, release, "csv").count() == 3
+    got = publish_activation_update(spark, old.where("phone_number != '2'").union(late), release, f"{scratch}/changes")
+    assert {tuple(r) for r in got.collect()} == {("1", "moved", d(2020, 1, 1), d(2021, 1, 1)), ("3", "new", None, None)}
+    assert read_result(spark, release, "csv").where("phone_number = '1'").collect()[0][1] == d(2021, 1, 1)
