@@ -95,8 +95,8 @@ def _follow_the_leader(rows: list, n_languages: int, epochs: int, alpha: float,
 def train_language_model(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 1e-3, l2: float = 1e-3) -> LanguageModel:
     """Fits a model to ``text`` and ``lang``; rows with a NULL in either are left out.
 
-    About ``sample_rows`` rows, picked by a hash of their text, fit the weights
-    and the temperature; only their n-gram counts reach the driver. Without any
+    At most about ``sample_rows`` rows, picked by a hash of their text and each
+    taken once, fit the weights and the temperature; only their n-gram counts reach the driver. Without any
     labelled row the model knows no language.
     """
     labelled = labelled.select("lang", "text").dropna()
@@ -107,7 +107,9 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 3000, epochs: i
     seen[list(counts)] = list(counts.values())
     rarity = np.log((1 + n) / (1 + seen)) + 1
     share = min(1.0, sample_rows / max(n, 1))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).mapInArrow(
+    # Copies share a hash: a text with very many would otherwise bring all of them.
+    sampled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+    picked = sampled.mapInArrow(
         _frequencies, "lang string, features array<int>, share array<float>"
     )
     sample = picked.toPandas()
