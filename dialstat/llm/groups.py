@@ -55,9 +55,11 @@ def connected(links: DataFrame) -> DataFrame:
 
     Every round, each node takes the smallest label among its own, its
     neighbours' and that of the node its label names. The rounds go on until no
-    label changes; chains shorten by more than half in each.
+    label changes; chains shorten by more than half in each. ``links`` is
+    computed only once, so it may join its nodes by other links each time.
     """
-    both = written(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = written(links.select(F.inline(ways)).distinct(), "links")
     labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("component")), "labels")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "component")

@@ -166,8 +166,9 @@ def _confirmed(width: int, similarity: float):
 
 
 def _by_unit(units: DataFrame) -> DataFrame:
+    """One unit after the other, its rows in a fixed order: a task that runs again finds the same links."""
     parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return units.repartition(parts, "key", "left", "right").sortWithinPartitions("key", "left", "right")
+    return units.repartition(parts, "key", "left", "right").sortWithinPartitions("key", "left", "right", "node")
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:

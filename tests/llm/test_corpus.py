@@ -8,10 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dialstat.llm import chat
 from dialstat.llm.contamination import find_contained_items
+from dialstat.llm.groups import connected
 from dialstat.llm.languages import predict_languages, train_language_model
 from dialstat.llm.lines import remove_repeated_lines
 from dialstat.llm.near_duplicates import group_near_duplicates
@@ -102,6 +104,18 @@ def test_near_duplicates_match_all_pairs(docs):
         assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_groups_hold_together_whichever_links_join_them(spark):
+    def any_star(batches):
+        for _ in batches:
+            pass
+        # The same 60 nodes around another one of them each time this runs.
+        order = np.random.default_rng().permutation(60)
+        yield pa.RecordBatch.from_arrays([pa.array(order[1:]), pa.array(np.full(59, order[0]))], ["a", "b"])
+
+    links = spark.range(1).coalesce(1).mapInArrow(any_star, "a long, b long")
+    assert {(r.node, r.component) for r in connected(links).collect()} == {(i, 0) for i in range(60)}
+
+
 def test_items_are_found_whatever_their_case_and_punctuation(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE.upper().replace(" ", ", ")), (2, prose(77, 40)), (3, None), (4, "too short")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_contained_items(docs, items).collect()} == {(4, 1), (5, 1)}
