@@ -1,11 +1,12 @@
 """Removes runs of lines that repeat earlier ones, across and within documents.
 
-A repeated passage is a run of three lines or more, or a single line of 300
-characters or more, that occurred before: in a document with a smaller id, or
-further up in the same one. Of any three neighbouring lines, the one with the
-smallest hash is a fingerprint. Equal runs have equal fingerprints, so only
-fingerprints that occur more than once need a closer look. Around those, the
-runs are extended both ways, compared as wholes, and all but the first go.
+A repeated passage is a run of three lines or more, or a shorter one of over 50
+words or at least 300 characters, that occurred before: in a document with a
+smaller id, or further up in the same one. Of any three neighbouring lines, the
+one with the smallest hash is a fingerprint, and so is every long line or pair
+of lines. Equal runs have equal fingerprints, so only fingerprints that occur
+more than once need a closer look. Around those, the runs are extended both
+ways, compared as wholes, and all but the first go.
 """
 
 from __future__ import annotations
@@ -13,17 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialstat.llm.shared import written, written_for_join
+from dialstat.llm.shared import words_of, written, written_for_join
 
 RUN = 3
-LONG_LINE = 300
+#: A run of fewer lines counts if it has more words than this, or at least so many characters (not all scripts part words).
+MANY_WORDS = 50
+MANY_CHARS = 300
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """Per fingerprint: its hash, the document, and the runs around it as (hash, first line, last line)."""
     lines = F.transform(
         F.split("text", "\n"),
-        lambda line, i: F.struct(F.xxhash64(F.trim(line)).alias("key"), i.alias("line"), F.length(F.trim(line)).alias("chars")),
+        lambda line, i: F.struct(F.xxhash64(F.trim(line)).alias("key"), i.alias("line"), F.length(F.trim(line)).alias("chars"), F.size(words_of(line)).alias("words")),
     )
     size = F.greatest(F.size("lines") - (RUN - 1), F.lit(0))
 
@@ -40,16 +43,26 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
         start = F.greatest(p["place"] - RUN + 1, F.lit(0))
         return F.transform(F.slice("triples", start + 1, p["place"] - start + 1), run_hash)
 
-    numbered = F.transform(F.filter(lines, lambda line: line["chars"] > 0), lambda line, i: F.struct(line["key"], i.alias("place"), line["line"], line["chars"]))
-    long_lines = F.transform(
-        F.filter("lines", lambda line: line["chars"] >= LONG_LINE),
-        lambda line: F.struct(line["key"].alias("key"), F.array(F.struct(F.xxhash64(line["key"]).alias("run"), line["line"].alias("first"), line["line"].alias("last"))).alias("runs")),
+    def long_run(first: Column, last: Column, key: Column) -> Column:
+        return F.struct(key.alias("key"), F.array(F.struct(F.xxhash64(key).alias("run"), first["line"].alias("first"), last["line"].alias("last"))).alias("runs"))
+
+    def is_long(words: Column, chars: Column) -> Column:
+        return (words > MANY_WORDS) | (chars >= MANY_CHARS)
+
+    numbered = F.transform(
+        F.filter(lines, lambda line: line["chars"] > 0), lambda line, i: F.struct(line["key"], i.alias("place"), line["line"], line["chars"], line["words"])
+    )
+    long_lines = F.transform(F.filter("lines", lambda line: is_long(line["words"], line["chars"])), lambda line: long_run(line, line, line["key"]))
+    pairs = F.arrays_zip(F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(0))).alias("a"), F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))).alias("b"))
+    long_pairs = F.transform(
+        F.filter(pairs, lambda p: is_long(p["a"]["words"] + p["b"]["words"], p["a"]["chars"] + p["b"]["chars"])),
+        lambda p: long_run(p["a"], p["b"], F.xxhash64(p["a"]["key"], p["b"]["key"])),
     )
     return (
         docs.where(F.col("text").isNotNull())
         .select("doc_id", "row", numbered.alias("lines"))
         .withColumn("triples", F.arrays_zip(at(1).alias("a"), at(2).alias("b"), at(3).alias("c")))
-        .withColumn("found", F.concat(F.transform(chosen, lambda p: F.struct(p["key"].alias("key"), around(p).alias("runs"))), long_lines))
+        .withColumn("found", F.concat(F.transform(chosen, lambda p: F.struct(p["key"].alias("key"), around(p).alias("runs"))), long_lines, long_pairs))
         # The plain form would first filter on the size of the array, which computes it several times.
         .select("doc_id", "row", F.inline_outer("found"))
         .where(F.col("key").isNotNull())

@@ -87,6 +87,14 @@ def test_later_copies_of_passages_go_line_by_line(docs):
     assert left[6] is None and left[10] == TEXTS[10]
 
 
+def test_repeated_passages_of_one_or_two_lines_go_by_their_words(spark):
+    # Made-up lines of short words: 60 on one line, 30 and 25 on two, 20 and 20 on two others.
+    one, first, second, third, fourth = (" ".join(f"{c}{n}" for n in range(k)) for c, k in (("a", 60), ("b", 30), ("c", 25), ("d", 20), ("e", 20)))
+    texts = {1: "\n".join([one, "x", first, second, "y", third, fourth]), 2: f"p\n{one}\nq", 3: f"r\n{first}\n\n {second}\ns", 4: f"t\n{third}\n{fourth}\nu"}
+    left = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert left == {1: texts[1], 2: "p\nq", 3: "r\ns", 4: texts[4]}
+
+
 def test_near_duplicates_match_all_pairs(docs):
     def shingles(text, width):
         words = (text or "").lower().split()
