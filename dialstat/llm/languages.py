@@ -4,7 +4,8 @@ A sparse multinomial logistic regression on TF-IDF weighted character n-grams.
 It is trained with the follow-the-regularised-leader rule under an elastic-net
 penalty, which leaves most weights at zero, and its scores are calibrated by a
 temperature. How many texts an n-gram occurs in is counted over all labelled
-texts; the weights are fitted to a bounded sample of them.
+texts; the weights are fitted to a bounded sample of them. Rare languages have a
+larger share in it, which the scores make up for.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialstat.llm.shared import written_for_join
+
 #: N-grams are hashed to this many features.
 FEATURES = 1 << 15
 #: Brings the shares of single n-grams, which are small, near one.
 SCALE = 100.0
+#: So many different texts of a language are sampled at least, or all it has.
+LEAST_TEXTS = 100
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -95,9 +100,11 @@ def _follow_the_leader(rows: list, n_languages: int, epochs: int, alpha: float,
 def train_language_model(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 1e-3, l2: float = 1e-3) -> LanguageModel:
     """Fits a model to ``text`` and ``lang``; rows with a NULL in either are left out.
 
-    At most about ``sample_rows`` rows, picked by a hash of their text and each
-    taken once, fit the weights and the temperature; only their n-gram counts reach the driver. Without any
-    labelled row the model knows no language.
+    About ``sample_rows`` rows, and ``LEAST_TEXTS`` more per language at most,
+    fit the weights and the temperature. They are picked by a hash of their text
+    and each taken once; only their n-gram counts reach the driver. Every
+    labelled language is among them. Without any labelled row the model knows no
+    language.
     """
     labelled = labelled.select("lang", "text").dropna()
     counts = labelled.select("text").mapInArrow(_document_counts, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
@@ -106,9 +113,12 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 3000, epochs: i
     seen = np.zeros(FEATURES)
     seen[list(counts)] = list(counts.values())
     rarity = np.log((1 + n) / (1 + seen)) + 1
-    share = min(1.0, sample_rows / max(n, 1))
     # Copies share a hash: a text with very many would otherwise bring all of them.
-    sampled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+    texts = F.approx_count_distinct("text")
+    share = F.least(F.lit(1.0), F.greatest(F.lit(sample_rows / max(n, 1)), LEAST_TEXTS / texts))
+    shares = written_for_join(labelled.groupBy("lang").agg(share.alias("share")), "language-shares")
+    place = F.shiftrightunsigned(F.xxhash64("text"), 12) / float(1 << 52)
+    sampled = labelled.join(shares, "lang").where(place < F.col("share")).select("lang", "text").distinct()
     picked = sampled.mapInArrow(
         _frequencies, "lang string, features array<int>, share array<float>"
     )
@@ -120,15 +130,21 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 3000, epochs: i
         (languages.index(lang), np.r_[at, FEATURES], np.r_[value * rarity[at] * SCALE, 1.0])
         for lang, at, value in zip(sample["lang"], sample["features"], sample["share"], strict=True)
     ]
-    fitted = rows[: max(1, len(rows) * 4 // 5)]
+    # Every fifth text of a language is held out, so that each has some to learn from.
+    spared = (sample.groupby("lang").cumcount() % 5 == 4).tolist()
+    fitted = [row for row, out in zip(rows, spared, strict=True) if not out]
     weights, bias = _follow_the_leader(fitted, len(languages), epochs, alpha, beta, l1, l2)
-    held_out = rows[len(fitted) :] or fitted
+    held_out = [row for row, out in zip(rows, spared, strict=True) if out] or fitted
     scores = np.array([value[:-1] @ weights[at[:-1]] + bias for _, at, value in held_out])
     truth = np.array([language for language, _, _ in held_out])
     temperatures = np.geomspace(0.1, 10, 41)
     losses = [-np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in temperatures]
     folded = (weights * rarity[:, None] * SCALE).astype(np.float32)
-    return LanguageModel(languages, folded, bias, float(temperatures[int(np.argmin(losses))]))
+    temperature = float(temperatures[int(np.argmin(losses))])
+    # A language sampled more densely than others is less likely by that much.
+    taken = {row["lang"]: row["share"] for row in shares.collect()}
+    bias = bias - temperature * np.log([taken[lang] for lang in languages])
+    return LanguageModel(languages, folded, bias, temperature)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -234,6 +234,17 @@ def test_languages_are_told_apart(spark):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up sentences: 6000 in one language, 12 in another.
+    words = {"en": "the house with green water over there".split(), "de": "das schöne große wasser über dem häuschen".split()}
+    draw = random.Random(4)
+    rows = [(" ".join(draw.choices(words[lang], k=20)), lang) for lang, n in (("en", 6000), ("de", 12)) for _ in range(n)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_rows=60)
+    assert model.languages == ["de", "en"]
+    new = spark.createDataFrame([(" ".join(draw.choices(words[lang], k=20)), lang) for lang in words for _ in range(20)], "text string, lang string")
+    assert predict_languages(new, model).where("lang != lang_pred").count() == 0
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert quality_report(none).count() == remove_repeated_lines(none).count() == group_near_duplicates(none).count() == 0
