@@ -141,6 +141,25 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert new[4] is None and new[5] == "plain"
 
 
+def test_whole_names_and_national_numbers_go(spark):
+    # Made-up people and numbers.
+    texts = {
+        1: "Mr John Smith came. Later Smith and JOHN left; a smith stayed.",
+        2: "Mr. J. Smith-Jones, Mrs McDonald, Herr von Neumann and Frau O'Neil. McDonald's car.",
+        3: "Call 555-123-4567 or 020 7946 0958, 06 12 34 56 78.",
+        4: "On 05.12.2024 10:30 and 2024-01-15, 1990 1991 1992, Smith paid 1,234,567.",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(rows, "key").collect()}
+    first, last, again, shout = re.fullmatch(r"Mr (\w+) (\w+) came\. Later (\w+) and (\w+) left; a smith stayed\.", new[1]).groups()
+    assert (again, shout) == (last, first.upper()) and not {first, last} & {"John", "Smith"}
+    titled = re.fullmatch(r"Mr\. \w\. (\w+)-(\w+), Mrs (\w+), Herr von (\w+) and Frau \w'(\w+)\. (\w+)'s car\.", new[2]).groups()
+    assert titled[0] == last and titled[2] == titled[5] and not set(titled) & {"Smith", "Jones", "McDonald", "Neumann", "Neil"}
+    assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4} or \d{3} \d{4} \d{4}, \d\d( \d\d){4}\.", new[3])
+    assert not any(number in new[3] for number in ("123-4567", "7946 0958", "12 34 56 78"))
+    assert new[4] == texts[4]
+
+
 def test_repeated_text_matches_brute_force(docs):
     seen: set[bytes] = set()
     expected = {}
