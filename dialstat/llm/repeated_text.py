@@ -5,7 +5,9 @@ it. Equal strings have equal keys, wherever they stand, and neighbouring
 strings mostly share theirs. So the corpus is first reduced to its keys, of
 which only those found in more than one document matter. The text around these
 is dealt out by key and sorted with suffix arrays, one per shard. There, equal
-strings are neighbours, and all but those of the smallest document go.
+strings are neighbours, and all but those of the smallest document go. Where very
+many documents have a key, its strings are dealt out one by one, by a hash of the
+whole string.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ PART = 16
 CHUNK = 4_000_000
 #: Shards are sorted up to about this many bytes at a time.
 SHARD = 4_000_000
+#: The strings of a key are dealt out one by one if more documents than this have it: about a tenth of a shard.
+MANY_DOCS = SHARD // 700
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -133,8 +137,28 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _REGIONS = "shard int, known boolean, ids binary, starts binary, numbers binary, text binary"
 
 
-def _cut_regions(length: int, buckets: int, shards: int):
-    """The text around shared keys, by shard. Of equal regions only that of the smallest document is sorted."""
+def _have_smaller(bodies: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document among these has the same bytes."""
+    smallest: dict[bytes, int] = {}
+    for body, doc in zip(bodies, docs.tolist(), strict=True):
+        if smallest.get(body, doc) >= doc:
+            smallest[body] = doc
+    return np.array([smallest[body] != doc for body, doc in zip(bodies, docs.tolist(), strict=True)], bool)
+
+
+def _string_hashes(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    words, out = load_words(data), np.zeros(len(start), np.uint64)
+    for step in [*range(0, length - 8, 8), length - 8]:
+        out = (out ^ words[start + step]) * _B
+        out ^= out >> np.uint64(29)
+    return out
+
+
+def _cut_regions(length: int, buckets: int, shards: int, common: np.ndarray):
+    """The text around shared keys, by shard. Of equal regions only that of the smallest document is sorted.
+
+    Regions whose key is among the codes ``common`` are cut into single strings.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,16 +173,25 @@ def _cut_regions(length: int, buckets: int, shards: int):
                 # Both sides are looked up as one number each: the text's number, mixed into the code.
                 wanted = own.view(np.uint64) ^ (row.astype(np.uint64) * _A)
                 shared = np.isin(codes.view(np.uint64) ^ (text.astype(np.uint64) * _A), wanted)
-                text, start, number, keys = text[shared], start[shared], number[shared], keys[shared]
-                docs, within = ids[first + text], start - edges[text]
+                text, start, number, keys, codes = text[shared], start[shared], number[shared], keys[shared], codes[shared]
+                docs = ids[first + text]
                 raw = data.tobytes()
-                smallest: dict[bytes, int] = {}
                 spelled = [raw[a : a + n + length - 1] for a, n in zip(start.tolist(), number.tolist(), strict=True)]
-                for body, doc in zip(spelled, docs.tolist(), strict=True):
-                    if smallest.get(body, doc) >= doc:
-                        smallest[body] = doc
-                later = np.array([smallest[body] != doc for body, doc in zip(spelled, docs.tolist(), strict=True)], bool)
+                later = _have_smaller(spelled, docs)
                 into = ((keys * _B) >> np.uint64(35)).astype(np.int64) % shards
+                split = np.isin(codes, common) & ~later
+                if split.any():
+                    n = number[split]
+                    single = np.repeat(start[split] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    strings, owner = [raw[a : a + length] for a in single.tolist()], np.repeat(docs[split], n)
+                    spelled = [body for body, out in zip(spelled, split.tolist(), strict=True) if not out] + strings
+                    later = np.r_[later[~split], _have_smaller(strings, owner)]
+                    into = np.r_[into[~split], (_string_hashes(data, single, length) >> np.uint64(35)).astype(np.int64) % shards]
+                    text, start = np.r_[text[~split], np.repeat(text[split], n)], np.r_[start[~split], single]
+                    number, docs = np.r_[number[~split], np.ones(len(single), np.int64)], np.r_[docs[~split], owner]
+                within = start - edges[text]
+                # What is known to go needs no sorting, so any shard can take it.
+                into[later] = int(edges[-1] + first + ids[first]) % shards
                 order = np.lexsort((into, later))
                 cuts = np.flatnonzero(np.r_[True, (into[order][1:] != into[order][:-1]) | (later[order][1:] != later[order][:-1]), True]) if len(order) else [0]
                 rows = []
@@ -229,11 +262,8 @@ def _sort_shards(length: int):
     return sort
 
 
-def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id`` and ``spans``: the parts of each document, in bytes, that smaller documents have too.
-
-    Documents without such a part have no row.
-    """
+def shared_regions(docs: DataFrame, length: int = 50) -> DataFrame:
+    """The text that may repeat, dealt to shards so that equal strings meet."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
@@ -243,8 +273,18 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     # The number of shards follows what there is to sort: a shared key stands for about 70 bytes.
     total = marks.select(F.sum(F.size("codes"))).head()[0] or 0
     shards = max(parts, total * 70 // SHARD)
-    regions = docs.join(marks, "doc_id").select("doc_id", "text", "codes").mapInArrow(_cut_regions(length, parts, shards), _REGIONS)
-    spans = regions.repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(_sort_shards(length), "doc_id long, first long, last long")
+    common = marks.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_DOCS)
+    common = np.array([row["code"] for row in common.collect()], np.int64)
+    return docs.join(marks, "doc_id").select("doc_id", "text", "codes").mapInArrow(_cut_regions(length, parts, shards, common), _REGIONS)
+
+
+def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``doc_id`` and ``spans``: the parts of each document, in bytes, that smaller documents have too.
+
+    Documents without such a part have no row.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = shared_regions(docs, length).repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(_sort_shards(length), "doc_id long, first long, last long")
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dialstat.llm import chat
+from dialstat.llm import chat, repeated_text
 from dialstat.llm.contamination import find_contained_items
 from dialstat.llm.groups import connected
 from dialstat.llm.languages import predict_languages, train_language_model
@@ -160,6 +160,15 @@ def test_whole_names_and_national_numbers_go(spark):
     assert new[4] == texts[4]
 
 
+def test_a_passage_of_very_many_documents_spreads(spark, docs, monkeypatch):
+    monkeypatch.setattr(repeated_text, "MANY_DOCS", 1)
+    test_repeated_text_matches_brute_force(docs)
+    # Made up: one short passage, in other words each time.
+    table = spark.createDataFrame([(i, f"{prose(i, 9)} {PASSAGE[:60]} {prose(-i - 1, 9)}") for i in range(300)], "doc_id long, text string")
+    held = {r.shard: r.n for r in repeated_text.shared_regions(table).selectExpr("shard", "length(text) n").groupBy("shard").sum("n").toDF("shard", "n").collect()}
+    assert len(held) == 8 and max(held.values()) < sum(held.values()) / 3
+
+
 def test_repeated_text_matches_brute_force(docs):
     seen: set[bytes] = set()
     expected = {}
