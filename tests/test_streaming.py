@@ -129,6 +129,21 @@ def test_streamed_cross_file_dedup_keeps_the_earliest_copy(spark, scratch):
     assert reconcile_bags(spark.read.parquet(f"{scratch}/out"), expected).count() == 0
 
 
+def test_cross_file_dedup_keeps_calls_of_late_files(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    # Made-up calls, by day of the file in order of arrival; the last two files are late.
+    sent = {1: "A", 20: "B", 21: "BC", 2: "AD", 10: "BE"}
+    for i, (day, cells) in enumerate(sent.items()):
+        path = f"{inbox}/call_histories_202403{day:02d}.csv"
+        with open(path, "w") as f:
+            f.write("\n".join([HEADER, *[f"0900000001;0900000002;01/03/2024 09:00:00;60;351;{cell}" for cell in cells]]) + "\n")
+        os.utime(path, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    calls.stream_cross_file_dedup(spark, inbox, f"{scratch}/out", f"{scratch}/ck")
+    got = sorted((r[calls.SOURCE][-6:-4], r[calls.LOCATION]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("01", "A"), ("02", "D"), ("10", "B"), ("10", "E"), ("20", "B"), ("21", "C")]
+
+
 def test_late_calls_are_dropped_once_their_window_closed(spark, scratch):
     inbox = f"{scratch}/inbox"
     # Made-up traffic: the stream reaches 2 March 13:00 by the third file; the
