@@ -12,9 +12,12 @@ from dialstat.llm.languages import predict_languages, train_language_model
 from dialstat.llm.lines import remove_repeated_lines
 from dialstat.llm.near_duplicates import group_near_duplicates
 from dialstat.llm.packing import pack_documents
+from dialstat.llm.pivot_clusters import cluster_embeddings
 from dialstat.llm.quality import quality_report
 from dialstat.llm.repeated_text import remove_repeated_text
+from dialstat.llm.repeated_windows import remove_repeated_windows
 from dialstat.llm.surrogates import replace_personal_data
+from dialstat.llm.whitening import whiten_embeddings
 
 #: Keeps repeated runs comparable. Not a secret: pass your own key when the result leaves the house.
 COMPARISON_KEY = "comparison run"
@@ -71,3 +74,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     model = train_language_model(docs.where(~held_out))
     return predict_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster, with how tight that and all clusters are, and a digest of its centroid."""
+    vectors, centroids = cluster_embeddings(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    total = F.lit(centroids.agg(F.sum("inertia")).head()[0]).cast("long")
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda c: c.cast("string")), ","), 256)
+    # One row for each of the 40 clusters.
+    each = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256"))
+    return vectors.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", total.alias("inertia"), "centroid_sha256")
+
+
+def documents_without_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages that earlier ones have, and a digest of the rest."""
+    left = remove_repeated_windows(documents(spark, tables_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 directions in which they differ most."""
+    return whiten_embeddings(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
