@@ -93,7 +93,7 @@ def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
 _SENT = "bucket int, known boolean, ids array<long>, tags array<int>, blocks array<int>, sizes array<int>, places array<short>, hashes array<long>"
 
 
-def _send(bucket: np.ndarray, known: bool, ids: np.ndarray, tags: np.ndarray, place: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _send(bucket: np.ndarray, known: bool, ids: np.ndarray, tags: np.ndarray, place: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
     """One row for each bucket. Neighbouring windows of one text share its id and tag."""
     by = np.argsort(bucket, kind="stable")
     bucket, ids, tags, place = bucket[by], ids[by], tags[by], place[by]
@@ -111,11 +111,15 @@ def _send(bucket: np.ndarray, known: bool, ids: np.ndarray, tags: np.ndarray, pl
         _lists(block[runs].astype(np.int32), run_cuts, pa.int32()),
         _lists(np.diff(np.r_[runs, len(bucket)]).astype(np.int32), run_cuts, pa.int32()),
         _lists((place & (1 << BLOCK_BITS) - 1).astype(np.int16), cuts, pa.int16()),
-        _lists(np.zeros(0, np.int64), np.zeros_like(cuts), pa.int64()) if known else _lists(hashes[by].view(np.int64), cuts, pa.int64()),
+        _lists(np.zeros(0, np.int64), np.zeros_like(cuts), pa.int64()) if hashes is None else _lists(hashes[by].view(np.int64), cuts, pa.int64()),
     ]
     return pa.RecordBatch.from_arrays(columns, ["bucket", "known", "ids", "tags", "blocks", "sizes", "places", "hashes"])
 
 
+def _by_text(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return ((_mixed(ids.view(np.uint64)) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
 def _hash_windows(width: int, buckets: int):
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,9 +143,8 @@ def _hash_windows(width: int, buckets: int):
                 later[order] = owner[order] > np.repeat(owner[order[starts]], np.diff(np.r_[starts, len(order)]))
                 yield _send(bucket[~later], False, owner[~later], tag[~later], place[~later], hashes[~later])
                 if later.any():
-                    # These go for certain. They need not meet others, so they are spread by their texts.
-                    spread = (_mixed(owner[later].view(np.uint64)) >> np.uint64(32)) % np.uint64(buckets)
-                    yield _send(spread.astype(np.int64), True, owner[later], tag[later], place[later], hashes[later])
+                    # These go for certain. They need not meet others, so they are dealt by their texts.
+                    yield _send(_by_text(owner[later], buckets), True, owner[later], tag[later], place[later])
 
     return hash_texts
 
@@ -150,37 +153,47 @@ def _values(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy()
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the places of windows that a text with a smaller id has too."""
-    for rows in runs_of(batches, ["bucket", "known"]):
-        sizes = _values(rows.column("sizes"))
-        ids, tags = (np.repeat(_values(rows.column(c)), sizes) for c in ("ids", "tags"))
-        place = np.repeat(_values(rows.column("blocks")), sizes) << BLOCK_BITS | _values(rows.column("places"))
-        if not rows.column("known")[0].as_py():
-            hashes = _values(rows.column("hashes"))
-            order = np.argsort(hashes)
-            starts = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]])
-            least = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(np.r_[starts, len(order)]))
-            gone = order[ids[order] > least]
-            ids, tags, place = ids[gone], tags[gone], place[gone]
-        order = np.lexsort((tags, ids))
-        ids, tags, place = ids[order], tags[order], place[order]
-        starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])]) if len(ids) else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[starts]), pa.array(tags[starts]), _lists(place.astype(np.int32), np.r_[starts, len(ids)], pa.int32())], ["doc_id", "tag", "places"])
+def _windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The id, tag and place of every window that was sent in these rows."""
+    sizes = _values(rows.column("sizes"))
+    ids, tags, blocks = (np.repeat(_values(rows.column(c)), sizes) for c in ("ids", "tags", "blocks"))
+    return ids, tags, blocks.astype(np.int64) << BLOCK_BITS | _values(rows.column("places"))
+
+
+def _find_repeats(buckets: int):
+    """The windows that a text with a smaller id has too, dealt by their texts."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs_of(batches, ["bucket", "known"]):
+            ids, tags, place = _windows(rows)
+            if not rows.column("known")[0].as_py():
+                hashes = _values(rows.column("hashes"))
+                order = np.argsort(hashes)
+                starts = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]])
+                least = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(np.r_[starts, len(order)]))
+                gone = np.sort(order[ids[order] > least])
+                ids, tags, place = ids[gone], tags[gone], place[gone]
+            if len(ids):
+                yield _send(_by_text(ids, buckets), True, ids, tags, place)
+
+    return find
 
 
 def _merge(width: int):
     """Windows that overlap or touch become one interval, as (first word, word after the last)."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = []
-            for places in batch.column(2):
-                at = np.sort(np.concatenate([np.asarray(part.values) for part in places]))
-                cuts = np.flatnonzero(np.r_[True, at[1:] > at[:-1] + width, True])
-                spans.append([{"first": a, "last": b + width} for a, b in zip(at[cuts[:-1]].tolist(), at[cuts[1:] - 1].tolist(), strict=True)])
-            kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, kind)], ["doc_id", "tag", "spans"])
+        for rows in runs_of(batches, ["bucket"]):
+            ids, tags, place = _windows(rows)
+            order = np.lexsort((place, tags, ids))
+            ids, tags, place = ids[order], tags[order], place[order]
+            new_text = np.r_[True, (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])]
+            first = np.flatnonzero(new_text | np.r_[True, place[1:] > place[:-1] + width])
+            last = np.r_[first[1:], len(ids)] - 1
+            texts = np.flatnonzero(new_text)
+            spans = pa.StructArray.from_arrays([pa.array(place[first].astype(np.int32)), pa.array((place[last] + width).astype(np.int32))], ["first", "last"])
+            cuts = pa.array(np.r_[np.searchsorted(first, texts), len(first)], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(ids[texts]), pa.array(tags[texts]), pa.ListArray.from_arrays(cuts, spans)], ["doc_id", "tag", "spans"])
 
     return merge
 
@@ -199,8 +212,8 @@ def repeated_intervals(docs: DataFrame, width: int = 13) -> DataFrame:
     texts = _tagged(docs).where("doc_id is not null and text is not null")
     # In a fixed order, so that a task that runs again sends the same windows.
     sent = texts.sortWithinPartitions("doc_id", "tag").mapInArrow(_hash_windows(width, parts), _SENT)
-    places = sent.repartition(parts, "bucket").sortWithinPartitions("bucket", "known").mapInArrow(_find_repeats, "doc_id long, tag int, places array<int>")
-    return places.groupBy("doc_id", "tag").agg(F.collect_list("places").alias("places")).mapInArrow(_merge(width), "doc_id long, tag int, spans array<struct<first:int,last:int>>")
+    gone = sent.repartition(parts, "bucket").sortWithinPartitions("bucket", "known").mapInArrow(_find_repeats(parts), _SENT)
+    return gone.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_merge(width), "doc_id long, tag int, spans array<struct<first:int,last:int>>")
 
 
 def remove_repeated_windows(docs: DataFrame, width: int = 13) -> DataFrame:
