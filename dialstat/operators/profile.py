@@ -2,11 +2,10 @@
 
 A profile holds the call count, the total duration, the calls started in
 working hours, the most used handset and the two most used locations. All
-parts are computed from one aggregation at the grain
-``(caller, imei, location)``, which combines map-side and so shrinks a
-call-centre number with millions of calls to a few rows per handset and cell
-before anything is shuffled. Rankings use ``row_number`` filters, which Spark
-plans with a partial per-group limit ahead of the shuffle.
+parts come from one aggregation per caller and value, which combines map-side
+and so shrinks a call-centre number with millions of calls to a few rows per
+handset and cell before anything is shuffled. Rankings use ``row_number``
+filters, which Spark plans with a partial per-group limit ahead of the shuffle.
 """
 
 from __future__ import annotations
@@ -95,7 +94,7 @@ def caller_profile(
     metric = kind == 0
     counted = exploded.groupBy(*keys, "_kind", "_value").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(metric, F.col(DURATION))).alias("_dur"),
+        F.try_sum(F.when(metric, F.col(DURATION))).alias("_dur"),
         F.count_if(metric & F.col("_work")).alias("_w"),
     )
     top = rank_values(counted, [*keys, "_kind"], "_value", "_n", max(1, locations), "_r")

@@ -43,7 +43,7 @@ def daily_location_traffic(clean: DataFrame) -> DataFrame:
     """Calls, total duration and distinct callers per call date and cell."""
     return _dated(clean).groupBy(CALL_DATE, LOCATION).agg(
         F.count(F.lit(1)).alias("calls"),
-        F.sum(DURATION).alias("total_duration"),
+        F.try_sum(DURATION).alias("total_duration"),
         F.count_distinct(CALLER).alias("distinct_callers"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstat.operators import calls as calls_ops
-from dialstat.operators import graph, months, ownership, profile, reconcile, traffic
+from dialstat.operators import contacts, coverage, graph, months, ownership, profile, reconcile, traffic
 from dialstat.plans import catalog
 from dialstat.plans.activation import merge_exports
 from dialstat.plans.catalog import clean_calls, history, raw_calls
@@ -227,9 +227,18 @@ def subscriber_profiles(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
 
 def calls_outside_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls by a known number on a day none of its plan periods was active."""
-    from dialstat.operators.coverage import calls_outside_periods
+    return coverage.calls_outside_periods(clean_calls(spark, tables_dir), history(spark, tables_dir))
 
-    return calls_outside_periods(clean_calls(spark, tables_dir), history(spark, tables_dir))
+
+def ownership_runs_by_call_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's own calls: every ownership run with the calls made during it."""
+    periods = history(spark, tables_dir).unionByName(catalog.table(spark, tables_dir, catalog.SUBSCRIPTION_CHANGES))
+    return coverage.runs_with_calls(catalog.clean_calls_of_both_months(spark, tables_dir), periods)
+
+
+def contact_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standing of every number in the call network. Cleaning changes neither number of a call, so raw calls do."""
+    return contacts.contact_network_rank(raw_calls(spark, tables_dir))
 
 
 # --- models -----------------------------------------------------------------

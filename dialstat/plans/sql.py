@@ -422,6 +422,43 @@ WHERE c.from_phone_number IS NOT NULL AND c.start_time IS NOT NULL
                     AND (s.deactivation_date IS NULL OR CAST(c.start_time AS DATE) < s.deactivation_date))
 """
 
+# Calls by ownership run: every call joined with every period of its number, the latest run winning.
+OWNERSHIP_RUNS_BY_CALL_ACTIVITY_SQL = (
+    "WITH subs AS (SELECT * FROM subscriptions UNION ALL SELECT * FROM subscription_changes),"
+    + _FLAGS.format(src="subs")
+    + """,
+numbered AS (
+  SELECT *, CAST(sum(CASE WHEN is_start THEN 1 ELSE 0 END)
+            OVER (PARTITION BY phone_number ORDER BY pos ROWS UNBOUNDED PRECEDING) AS INTEGER) AS run_number
+  FROM flags),
+runs AS (
+  SELECT phone_number, run_number, max(activation_date) FILTER (WHERE is_start) AS run_start,
+         (list(deactivation_date ORDER BY pos DESC))[1] AS run_end
+  FROM numbered GROUP BY 1, 2),
+clean AS ("""
+    + CLEAN_CALLS_SQL
+    + "UNION ALL "
+    + CLEAN_CALLS_SQL.replace("FROM call_records", "FROM call_records_april")
+    + """),
+calls AS (SELECT row_number() OVER () AS id, * FROM clean),
+owned AS (
+  SELECT c.id, max(n.run_number) AS run_number
+  FROM calls c JOIN numbered n ON c.from_phone_number = n.phone_number
+  WHERE n.activation_date <= CAST(c.start_time AS DATE)
+    AND (n.deactivation_date IS NULL OR n.deactivation_date > CAST(c.start_time AS DATE))
+  GROUP BY 1)
+SELECT r.phone_number, r.run_number, r.run_start, r.run_end,
+       r.run_number = max(r.run_number) OVER (PARTITION BY r.phone_number) AS is_latest,
+       coalesce(u.number_of_call, 0) AS number_of_call, u.total_call_duration,
+       coalesce(u.call_in_working_hour, 0) AS call_in_working_hour
+FROM runs r LEFT JOIN (
+  SELECT c.from_phone_number AS phone_number, o.run_number, count(*) AS number_of_call,
+         CAST(sum(c.call_duration) AS BIGINT) AS total_call_duration,
+         count(*) FILTER (WHERE hour(c.start_time) BETWEEN 8 AND 17) AS call_in_working_hour
+  FROM calls c JOIN owned o USING (id) GROUP BY 1, 2) u USING (phone_number, run_number)
+"""
+)
+
 _TS = "CASE WHEN regexp_full_match(start_time, '\\d{1,2}/\\d{1,2}/\\d{4} \\d{1,2}:\\d{1,2}:\\d{1,2}') THEN try_strptime(start_time, '%d/%m/%Y %H:%M:%S') END"
 _DUR = "try_cast(nullif(regexp_replace(call_duration, '[^0-9]', '', 'g'), '') AS BIGINT)"
 
@@ -484,6 +521,7 @@ def oracle_queries() -> dict[str, str]:
         "ownership_start_flags": OWNERSHIP_START_FLAGS_SQL,
         "ownership_start_ranks": OWNERSHIP_START_RANKS_SQL,
         "ownership_runs": OWNERSHIP_RUNS_SQL,
+        "ownership_runs_by_call_activity": OWNERSHIP_RUNS_BY_CALL_ACTIVITY_SQL,
         "ownership_starts_by_month": OWNERSHIP_STARTS_BY_MONTH_SQL,
         "history_anomalies": HISTORY_ANOMALIES_SQL,
         "recycling_gaps": RECYCLING_GAPS_SQL,
