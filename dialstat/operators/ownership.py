@@ -46,6 +46,34 @@ def _neq(a: Column, b: Column) -> Column:
     return F.coalesce(a != b, F.lit(True))
 
 
+#: Columns of :func:`start_counts` for the usual history.
+START_COUNTS = f"{KEY} string, {START} date, n long, _k long, _z long, _open boolean, _max_end date"
+
+
+def start_counts(history: DataFrame, key: str = KEY, start: str = START, end: str = END) -> DataFrame:
+    """What activation dates take of the periods that start on one date.
+
+    Per ``(key, start)``: ``n`` rows, of which ``_k`` end before they start and
+    ``_z`` on the same day, whether one is open, and the last end. Counts of separate sets
+    of periods add up to those of all, see :func:`added_counts`.
+    """
+    a, d = _c(start), _c(end)
+    return history.groupBy(key, start).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(_int(d < a)).alias("_k"),
+        F.sum(_int(d == a)).alias("_z"),
+        F.max(d.isNull()).alias("_open"),
+        F.max(d).alias("_max_end"),
+    )
+
+
+def added_counts(counts: DataFrame, key: str = KEY, start: str = START) -> DataFrame:
+    """One row per ``(key, start)`` of several, as if their periods had been counted together."""
+    return counts.groupBy(key, start).agg(
+        *[F.sum(c).alias(c) for c in ("n", "_k", "_z")], F.max("_open").alias("_open"), F.max("_max_end").alias("_max_end")
+    )
+
+
 def start_groups(history: DataFrame, key: str = KEY, start: str = START, end: str = END) -> DataFrame:
     """One row per ``(key, start)`` with what ordering across groups needs.
 
@@ -56,15 +84,11 @@ def start_groups(history: DataFrame, key: str = KEY, start: str = START, end: st
     rows in earlier groups of the number), ``key_starts`` (all start rows of
     the number) and ``has_prev`` (an earlier group exists).
     """
-    a, d = _c(start), _c(end)
-    g = history.groupBy(key, start).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(_int(d < a)).alias("_k"),
-        F.sum(_int(d == a)).alias("_z"),
-        F.max(d.isNull()).alias("_open"),
-        F.max(d).alias("_max_end"),
-    )
-    return _order_groups(g, key, start, inner_continues=_inner_continues(a))
+    return _ordered_counts(start_counts(history, key, start, end), key, start)
+
+
+def _ordered_counts(counts: DataFrame, key: str, start: str) -> DataFrame:
+    return _order_groups(counts, key, start, inner_continues=_inner_continues(_c(start)))
 
 
 def _inner_continues(a: Column) -> Column:
@@ -110,7 +134,14 @@ def real_activation_date(
     whose start rows all lack a date yields one NULL row per start row.
     The input is used as given: repeated rows are not removed first.
     """
-    g = start_groups(history, key, start, end)
+    return activation_of_counts(start_counts(history, key, start, end), key, start, distinct, out)
+
+
+def activation_of_counts(
+    counts: DataFrame, key: str = KEY, start: str = START, distinct: bool = True, out: str = "real_activation_date"
+) -> DataFrame:
+    """:func:`real_activation_date` from the output of :func:`start_counts`."""
+    g = _ordered_counts(counts, key, start)
     a = _c(start)
     winning = (_c("starts") > 0) & a.isNotNull()
     per_key = g.groupBy(key).agg(

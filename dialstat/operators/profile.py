@@ -59,63 +59,77 @@ def top_values(df: DataFrame, keys: Sequence[str], value: str, k: int, rank: str
     return rank_values(value_counts(df, keys, value, count), keys, value, count, k, rank)
 
 
-def caller_profile(
-    clean: DataFrame,
-    group_keys: Sequence[str] = (),
-    hours: tuple[int, int] = WORKING_HOURS,
-    locations: int = 2,
-) -> DataFrame:
-    """One profile row per non-NULL caller (within each ``group_keys`` group).
+#: Columns of :func:`profile_facts` besides the keys.
+PROFILE_FACTS = "kind int, value string, n long, duration decimal(38,0), working long"
 
-    ``most_imei`` is the caller's most frequent IMEI, NULL competing as a
-    value; ``most_location`` lists up to ``locations`` most frequent cells,
-    most frequent first, after dropping a NULL cell that took a slot.
-
-    Plan: every call is seen as three facts -- a metrics fact, a handset
-    fact and a cell fact -- counted per ``(caller, kind, value)`` with a
-    map-side partial aggregate; one ranking window (with Spark's partial
-    per-group limit ahead of its shuffle) keeps the top values per kind, and
-    a last aggregate per caller folds at most ``2 + locations`` rows. The
-    cleaned calls are read once, and a caller with a third of all calls
-    reaches each shuffle as a handful of partial rows per task.
+
+def profile_facts(clean: DataFrame, group_keys: Sequence[str] = (), hours: tuple[int, int] = WORKING_HOURS) -> DataFrame:
+    """What profiles are made of: how often each non-NULL caller used each value.
+
+    Every call is seen as three facts: one with its figures (``kind`` 0), its
+    handset (1) and its cell (2). They are counted per caller, kind and value.
+    Facts of separate sets of calls may be added up; durations should then be
+    decimals, as a total that is too large for its type is NULL.
     """
-    keys = [*group_keys, CALLER]
-    kind, value = F.col("_kind"), F.col("_value")
     facts = F.array(
-        F.struct(F.lit(0).alias("k"), F.lit(None).cast("string").alias("v")),
-        F.struct(F.lit(1).alias("k"), F.col(IMEI).alias("v")),
-        F.struct(F.lit(2).alias("k"), F.col(LOCATION).alias("v")),
+        F.struct(F.lit(0).alias("kind"), F.lit(None).cast("string").alias("value")),
+        F.struct(F.lit(1).alias("kind"), F.col(IMEI).alias("value")),
+        F.struct(F.lit(2).alias("kind"), F.col(LOCATION).alias("value")),
     )
-    exploded = (
-        clean.where(F.col(CALLER).isNotNull())
-        .select(*keys, DURATION, is_working_hour(START, *hours).alias("_work"), F.explode(facts).alias("_f"))
-        .select(*keys, F.col("_f.k").alias("_kind"), F.col("_f.v").alias("_value"), DURATION, "_work")
-    )
-    metric = kind == 0
-    counted = exploded.groupBy(*keys, "_kind", "_value").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.try_sum(F.when(metric, F.col(DURATION))).alias("_dur"),
-        F.count_if(metric & F.col("_work")).alias("_w"),
+    keys = [*group_keys, CALLER]
+    exploded = clean.where(F.col(CALLER).isNotNull()).select(*keys, DURATION, is_working_hour(START, *hours).alias("_work"), F.inline(facts))
+    metric = F.col("kind") == 0
+    return exploded.groupBy(*keys, "kind", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_sum(F.when(metric, F.col(DURATION))).alias("duration"),
+        F.count_if(metric & F.col("_work")).alias("working"),
     )
-    top = rank_values(counted, [*keys, "_kind"], "_value", "_n", max(1, locations), "_r")
+
+
+def profiles_of_facts(facts: DataFrame, group_keys: Sequence[str] = (), locations: int = 2) -> DataFrame:
+    """The profile of every caller in ``facts``; see :func:`caller_profile`."""
+    keys = [*group_keys, CALLER]
+    kind, metric = F.col("kind"), F.col("kind") == 0
+    top = rank_values(facts, [*keys, "kind"], "value", "n", max(1, locations), "_r")
     folded = top.groupBy(*keys).agg(
-        F.max(F.when(metric, F.col("_n"))).alias("number_of_call"),
-        F.max(F.when(metric, F.col("_dur"))).alias("total_call_duration"),
-        F.max(F.when(metric, F.col("_w"))).alias("call_in_working_hour"),
-        F.max(F.when((kind == 1) & (F.col("_r") == 1), F.struct(F.col("_value").alias("v")))).alias("_imei"),
-        F.array_sort(F.collect_list(F.when(kind == 2, F.struct(F.col("_r"), F.col("_value").alias("v"))))).alias("_cells"),
+        F.max(F.when(metric, F.col("n"))).alias("number_of_call"),
+        F.max(F.when(metric, F.col("duration"))).try_cast("long").alias("total_call_duration"),
+        F.max(F.when(metric, F.col("working"))).alias("call_in_working_hour"),
+        F.max(F.when((kind == 1) & (F.col("_r") == 1), F.struct(F.col("value").alias("v")))).alias("_imei"),
+        F.array_sort(F.collect_list(F.when(kind == 2, F.struct(F.col("_r"), F.col("value").alias("v"))))).alias("_cells"),
     )
     most_location = F.filter(F.transform(F.col("_cells"), lambda s: s["v"]), lambda v: v.isNotNull())
     return folded.select(
         *keys,
-        F.col("number_of_call").cast("long").alias("number_of_call"),
-        F.col("total_call_duration").cast("long").alias("total_call_duration"),
-        F.col("call_in_working_hour").cast("long").alias("call_in_working_hour"),
+        "number_of_call",
+        "total_call_duration",
+        "call_in_working_hour",
         F.col("_imei.v").alias("most_imei"),
         most_location.alias("most_location"),
     )
 
 
+def caller_profile(
+    clean: DataFrame,
+    group_keys: Sequence[str] = (),
+    hours: tuple[int, int] = WORKING_HOURS,
+    locations: int = 2,
+) -> DataFrame:
+    """One profile row per non-NULL caller (within each ``group_keys`` group).
+
+    ``most_imei`` is the caller's most frequent IMEI, NULL competing as a
+    value; ``most_location`` lists up to ``locations`` most frequent cells,
+    most frequent first, after dropping a NULL cell that took a slot. A total
+    duration that doesn't fit into 64 bits is NULL.
+
+    The cleaned calls are read once and counted with a map-side partial
+    aggregate, so a caller with a third of all calls reaches each shuffle as a
+    handful of partial rows per task. One ranking window keeps the top values
+    per kind, and a last aggregate folds at most ``2 + locations`` rows per caller.
+    """
+    return profiles_of_facts(profile_facts(clean, group_keys, hours), group_keys, locations)
+
+
 def most_used_handset(clean: DataFrame) -> DataFrame:
     """Each non-NULL caller's most frequent IMEI and its call count."""
     top = top_values(clean.where(F.col(CALLER).isNotNull()), [CALLER], IMEI, 1, "_r", "imei_calls")

@@ -1,27 +1,22 @@
 """Real activation dates kept current while plan-history rows stream in.
 
-A late period can join two ownership runs or split one, so an answer can
-only be recomputed from the number's whole history. Each micro-batch
-therefore (1) appends its rows to a history table, written to the folder of
-its batch id, and (2) recomputes the answer of just the numbers it touched
-from all their history so far, with the same skew-safe batch operator, and
-writes those answers under its batch id. The current answer of a number is
-its entry from the highest batch id. The history table is the operator's
-state: it lives in the shared file system, survives restarts, and a batch
-replayed after a failure overwrites exactly what its first attempt wrote.
-It is partitioned by a hash bucket of the number as well, so each batch
-reads back only the buckets of the numbers it touched (dynamic partition
-pruning on the join key) rather than the whole history.
+A late period can join two ownership runs or split one, so an answer follows
+from all periods of its number. It doesn't take their rows, though: per number
+and start date, a few counts and the last end say all that matters, and those
+of new periods simply add to those before. Each micro-batch adds its counts to
+this summary and renews the answers of the numbers that it has periods of. Both
+tables hold one row per key and survive restarts; a batch that runs again
+replaces what its first run added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from dialstat.operators.ownership import real_activation_date
+from dialstat.operators.ownership import KEY, START_COUNTS, activation_of_counts, added_counts, start_counts
+from dialstat.sources.keyed import KeyedTable, latest
 from dialstat.sources.schemas import HISTORY
-from dialstat.streaming.calls import BATCH_ID, latest_rows
+from dialstat.streaming.calls import run_now
 
 
 def read_history_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -29,48 +24,23 @@ def read_history_stream(spark: SparkSession, path: str, files_per_trigger: int =
     return spark.readStream.schema(HISTORY).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-HISTORY_BUCKETS = 64
+def summaries(spark: SparkSession, state_path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_path}/summaries", START_COUNTS, added_counts)
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(F.col("phone_number")), F.lit(HISTORY_BUCKETS))
-
-
-def _update(state_path: str):
-    history_path, answers_path = f"{state_path}/history", f"{state_path}/answers"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        # The history is partitioned by batch and by a hash bucket of the
-        # number, so reading back a batch's numbers prunes to their buckets.
-        batch.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{history_path}/{BATCH_ID}={batch_id}"
-        )
-        spark = batch.sparkSession
-        # The numbers touched are read back from what was just written, so the
-        # source is not read a second time.
-        written = spark.read.parquet(f"{history_path}/{BATCH_ID}={batch_id}")
-        touched = written.select("bucket", "phone_number").distinct()
-        history = (
-            spark.read.parquet(history_path)
-            .where(F.col(BATCH_ID) <= batch_id)
-            .join(touched, ["bucket", "phone_number"], "left_semi")
-            .drop(BATCH_ID, "bucket")
-        )
-        real_activation_date(history).write.mode("overwrite").parquet(f"{answers_path}/{BATCH_ID}={batch_id}")
-
-    return update
+def answers(spark: SparkSession, state_path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_path}/answers", f"{KEY} string, real_activation_date date", latest([KEY]))
 
 
 def stream_real_activation_date(spark: SparkSession, history_path: str, state_path: str, checkpoint: str) -> DataFrame:
     """Consume new history files, update touched numbers, return current answers."""
-    stream = read_history_stream(spark, history_path)
-    query = (
-        stream.writeStream.foreachBatch(_update(state_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return latest_rows(spark, f"{state_path}/answers", ["phone_number"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        added = start_counts(batch)
+        summaries(session, state_path).add(added, batch_id)
+        touched = summaries(session, state_path).read().join(batch.select(KEY).distinct(), KEY, "left_semi")
+        answers(session, state_path).add(activation_of_counts(touched), batch_id)
+
+    run_now(read_history_stream(spark, history_path).writeStream.foreachBatch(update), checkpoint)
+    return answers(spark, state_path).read()

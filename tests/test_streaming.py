@@ -6,10 +6,13 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+
 from dialstat.operators.calls import clean_call_records
 from dialstat.operators.ownership import real_activation_date
-from dialstat.operators.profile import call_metrics
+from dialstat.operators.profile import call_metrics, caller_profile
 from dialstat.operators.reconcile import reconcile_bags
+from dialstat.sources.keyed import KeyedTable, added_up, latest
 from dialstat.sources.readers import read_call_files
 from dialstat.streaming import activation, calls
 
@@ -47,12 +50,12 @@ def batch_clean(spark, folder):
 def test_streamed_cleaning_survives_a_restart(spark, scratch):
     inbox, out, ck = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ck"
     deliver(inbox, 1, 1_700_000_000)
-    calls.stream_clean_calls(spark, inbox, out, ck)
+    calls.stream_calls(spark, inbox, out, ck)
     deliver(inbox, 2, 1_700_000_100)
     deliver(inbox, 3, 1_700_000_200)
-    calls.stream_clean_calls(spark, inbox, out, ck)
-    calls.stream_clean_calls(spark, inbox, out, ck)  # nothing new: nothing written twice
-    assert reconcile_bags(spark.read.parquet(out), batch_clean(spark, inbox)).count() == 0
+    calls.stream_calls(spark, inbox, out, ck)
+    calls.stream_calls(spark, inbox, out, ck)  # nothing new: nothing written twice
+    assert reconcile_bags(calls.read_calls(spark, out), batch_clean(spark, inbox)).count() == 0
 
 
 def test_streamed_totals_and_hourly_traffic(spark, scratch):
@@ -78,8 +81,8 @@ def test_no_call_is_lost_to_late_files_or_wrong_dates(spark, scratch):
         with open(path, "w") as f:
             f.write("\n".join([HEADER, *lines]) + "\n")
         os.utime(path, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
-        calls.stream_clean_calls(spark, inbox, f"{scratch}/out", f"{scratch}/ck")
-    assert reconcile_bags(spark.read.parquet(f"{scratch}/out"), batch_clean(spark, inbox)).count() == 0
+        calls.stream_calls(spark, inbox, f"{scratch}/out", f"{scratch}/ck")
+    assert reconcile_bags(calls.read_calls(spark, f"{scratch}/out"), batch_clean(spark, inbox)).count() == 0
     hourly = calls.stream_hourly_location_traffic(spark, inbox, f"{scratch}/hlog", f"{scratch}/hck")
     assert sum(r.calls for r in hourly.collect()) == 4
 
@@ -88,7 +91,7 @@ def test_streamed_zone_partitions_by_file_day(spark, scratch):
     inbox = f"{scratch}/inbox"
     for i, day in enumerate(DAYS):
         deliver(inbox, day, 1_700_000_000 + 100 * i)
-    calls.stream_daily_zone(spark, inbox, f"{scratch}/zone", f"{scratch}/ck", files_per_day=1)
+    calls.stream_calls(spark, inbox, f"{scratch}/zone", f"{scratch}/ck", files_per_day=1)
     days = sorted({(r.batch_date, r.source_file) for r in spark.read.parquet(f"{scratch}/zone").collect()})
     assert [d.day for d, _ in days] == [1, 2, 3]
     for day in ("2024-03-01", "2024-03-02", "2024-03-03"):
@@ -124,9 +127,9 @@ def test_streamed_cross_file_dedup_keeps_the_earliest_copy(spark, scratch):
     inbox = f"{scratch}/inbox"
     for i, day in enumerate(DAYS):
         deliver(inbox, day, 1_700_000_000 + 100 * i)
-    calls.stream_cross_file_dedup(spark, inbox, f"{scratch}/out", f"{scratch}/ck", horizon="30 days")
+    calls.stream_cross_file_dedup(spark, inbox, f"{scratch}/out", f"{scratch}/ck", horizon=30)
     expected = drop_calls_seen_in_earlier_files(batch_clean(spark, inbox))
-    assert reconcile_bags(spark.read.parquet(f"{scratch}/out"), expected).count() == 0
+    assert reconcile_bags(calls.read_calls(spark, f"{scratch}/out").select(expected.columns), expected).count() == 0
 
 
 def test_cross_file_dedup_keeps_calls_of_late_files(spark, scratch):
@@ -166,3 +169,97 @@ def test_late_calls_are_dropped_once_their_window_closed(spark, scratch):
     got = sorted((r.window_start, r.calls) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert (dt.datetime(2024, 3, 1, 9), 1) in got  # the late 09:30 call was not added
     assert all(w < dt.datetime(2024, 3, 2, 12) for w, _ in got)  # later windows are still open
+
+
+def april_file(folder, day, lines, mtime):
+    # Made-up calls in another layout with one more column.
+    os.makedirs(folder, exist_ok=True)
+    path = f"{folder}/call_histories_202404{day:02d}.csv"
+    with open(path, "w") as f:
+        f.write("\n".join(["to_phone_number;from_phone_number;start_time;call_type;call_duration;location;imei", *lines]) + "\n")
+    os.utime(path, (mtime, mtime))
+
+
+APRIL = ["0900000009;0900000001;01/04/2024 09:00:00; Voice;60;A;351", "0900000009;0900000001;01/04/2024 09:00:00; Voice;60s;A;0351"]
+
+
+def test_call_job_streams_files_of_both_layouts(spark, scratch):
+    inbox, zone, application, ck = (f"{scratch}/{name}" for name in ("inbox", "zone", "profiles", "ck"))
+    for day, mtime in ((2, 1_700_000_000), (1, 1_700_000_200)):
+        deliver(inbox, day, mtime)
+    april_file(inbox, 1, APRIL, 1_700_000_100)
+    calls.stream_call_job(spark, inbox, zone, application, ck)
+    deliver(inbox, 3, 1_700_000_300)
+    april_file(inbox, 2, [], 1_700_000_400)
+    got = calls.stream_call_job(spark, inbox, zone, application, ck)
+    clean = batch_clean(spark, inbox)
+    assert reconcile_bags(calls.read_calls(spark, zone).select(clean.columns), clean).count() == 0
+    expected = caller_profile(clean)
+    assert got.columns == expected.columns
+    assert reconcile_bags(got, expected).count() == 0
+    assert spark.read.parquet(application).count() >= got.count()
+
+
+def test_a_batch_that_runs_again_adds_nothing_twice(spark, scratch, monkeypatch):
+    inbox, state, ck = f"{scratch}/inbox", f"{scratch}/state", f"{scratch}/ck"
+    deliver(inbox, 1, 1_700_000_000)
+    calls.stream_caller_totals(spark, inbox, state, ck)
+    deliver(inbox, 2, 1_700_000_100)
+    batches = []
+
+    def stop_late(*args, then=KeyedTable.add):
+        then(*args)
+        batches.append(args[2])
+        if len(batches) == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(KeyedTable, "add", stop_late)
+    with pytest.raises(Exception, match="stopped"):
+        calls.stream_caller_totals(spark, inbox, state, ck)
+    # As if the stop had come after the calls reached the zone.
+    new = spark.read.parquet(f"{state}/calls/_new-1/batch=1")
+    new.limit(1).write.mode("append").partitionBy("batch_date").parquet(f"{state}/calls")
+    totals = calls.stream_caller_totals(spark, inbox, state, ck)
+    assert batches == [1, 1]
+    clean = batch_clean(spark, inbox)
+    assert reconcile_bags(totals, call_metrics(clean)).count() == 0
+    assert reconcile_bags(calls.read_calls(spark, f"{state}/calls"), clean).count() == 0
+
+
+def test_a_file_that_comes_again_adds_only_new_calls(spark, scratch):
+    inbox, zone, ck = f"{scratch}/inbox", f"{scratch}/zone", f"{scratch}/ck"
+    deliver(f"{inbox}/first", 1, 1_700_000_000)
+    calls.stream_calls(spark, f"{inbox}/*", zone, ck)
+    os.makedirs(f"{inbox}/again")
+    with open(f"{inbox}/again/call_histories_20240301.csv", "w") as f:
+        f.write("\n".join([HEADER, DAYS[1][0], DAYS[3][0]]) + "\n")
+    calls.stream_calls(spark, f"{inbox}/*", zone, ck)
+    assert reconcile_bags(calls.read_calls(spark, zone), batch_clean(spark, f"{inbox}/*")).count() == 0
+
+
+def files_below(folder):
+    return sum(len(files) for _, _, files in os.walk(folder))
+
+
+def test_keyed_table_stays_small_and_right(spark, scratch):
+    sums = KeyedTable(spark, f"{scratch}/sums", "k string, n long", added_up(["k"], ["n"]), every=3)
+    last = KeyedTable(spark, f"{scratch}/last", "k string, n long", latest(["k"]), every=3)
+    assert sums.read().count() == 0
+    total, newest, sizes = {}, {}, []
+    for batch in range(14):
+        rows = [] if batch == 5 else [(None if batch % 4 == 3 else f"k{batch % 4}", batch), ("all", 1)]
+        table = spark.createDataFrame(rows, "k string, n long").coalesce(1)
+        for _ in range(2 if batch in (2, 8, 9) else 1):  # some batches run twice
+            sums.add(table, batch)
+            last.add(table, batch)
+        for k, n in rows:
+            total[k] = total.get(k, 0) + n
+            newest[k] = n
+        assert dict(map(tuple, sums.read().collect())) == total
+        assert dict(map(tuple, last.read().collect())) == newest
+        sizes.append(files_below(f"{scratch}/sums"))
+    assert max(sizes[6:]) <= max(sizes[:7]) + 8
+    # A fold that did not finish: the base before it and the slots since still answer.
+    done = f"{scratch}/sums/bases/base={11 // 3 % 2}/_SUCCESS"
+    os.rename(done, f"{scratch}/unfinished")
+    assert dict(map(tuple, sums.read().collect())) == total
