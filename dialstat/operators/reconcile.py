@@ -50,6 +50,36 @@ def reconcile_bags(actual: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def digests(df: DataFrame, day: str) -> DataFrame:
+    """Per value of ``day``, how many rows there are and two sums of hashes over them.
+
+    The order of the rows and their files don't matter, repeats do.
+    """
+    # Hashes skip NULLs, so where they stand is hashed too.
+    parts = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(38,0)")).alias(f"_digest{seed}") for seed in (1, 2)]
+    return df.groupBy(day).agg(F.count(F.lit(1)).alias("_rows"), *sums)
+
+
+def changed_days(actual: DataFrame, expected: DataFrame, day: str) -> list:
+    """The values of ``day`` whose rows differ between two tables with the same columns, one entry for each."""
+    both = digests(actual, day).unionByName(digests(expected.select(actual.columns), day))
+    alike = both.groupBy(*both.columns).agg(F.count(F.lit(1)).alias("_sides"))
+    return [row[0] for row in alike.where("_sides = 1").select(day).distinct().collect()]
+
+
+def reconcile_bags_by_day(actual: DataFrame, expected: DataFrame, day: str) -> DataFrame:
+    """:func:`reconcile_bags` of two tables that have a column ``day``, which skips days with equal digests.
+
+    Only the days that differ are compared row by row. If the tables are
+    partitioned by ``day``, no others are read again.
+    """
+    days = changed_days(actual, expected, day)
+    dated = [d for d in days if d is not None]
+    differs = F.col(day).isin(dated) | (F.col(day).isNull() if None in days else F.lit(False))
+    return reconcile_bags(actual.where(differs), expected.select(actual.columns).where(differs))
+
+
 def row_count(df: DataFrame) -> int:
     """Number of rows, computed on the executors."""
     return df.count()

@@ -258,6 +258,13 @@ def number_recycling_risk(spark: SparkSession, tables_dir: str, as_of: str = AS_
     return risk(history(spark, tables_dir), as_of)
 
 
+def caller_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each caller of the latest month makes no call in the next one."""
+    from dialstat.operators.models import caller_churn_risk as risk
+
+    return risk(catalog.clean_calls_of_both_months(spark, tables_dir))
+
+
 def location_call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day call count per cell from the daily history of cleaned calls."""
     from dialstat.operators.models import location_call_volume_forecast as forecast

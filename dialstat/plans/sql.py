@@ -509,6 +509,36 @@ SELECT 'actual_only' AS side, *, CAST(0 AS BIGINT) AS copies FROM ({CLEAN_CALLS_
 """
 
 
+# Cleaned calls of both months; only the later files have a call_type.
+_BOTH_MONTHS = (
+    "WITH clean AS ("
+    + CLEAN_CALLS_SQL.replace("location, source_file", "location, source_file, NULL AS call_type")
+    + "UNION ALL "
+    + CLEAN_CALLS_SQL.replace("location, source_file", "location, source_file, call_type").replace("FROM call_records", "FROM call_records_april")
+    + ")"
+)
+
+# Caller profiles over the calls of both months.
+CALLER_PROFILE_OF_BOTH_MONTHS_SQL = _BOTH_MONTHS + "," + _profile("", "clean")
+
+# Row counts of every day as they are if both zones hold all of it.
+DAILY_ZONE_AUDIT_SQL = (
+    _BOTH_MONTHS
+    + f""",
+raw AS (SELECT source_file FROM call_records UNION ALL SELECT source_file FROM call_records_april),
+raw_days AS (SELECT {_BATCH} AS batch_date, count(*) AS raw_rows FROM raw GROUP BY 1),
+clean_days AS (
+  SELECT {_BATCH} AS batch_date, count(*) AS clean_rows, count(DISTINCT from_phone_number) AS profiles,
+         count(from_phone_number) AS profiled_calls
+  FROM clean GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY)) AS DATE) AS batch_date FROM raw_days)
+SELECT batch_date, coalesce(raw_rows, 0) AS raw_rows, coalesce(clean_rows, 0) AS clean_rows, coalesce(clean_rows, 0) AS processed_rows,
+       coalesce(profiles, 0) AS profiles, coalesce(profiled_calls, 0) AS profiled_calls, coalesce(raw_rows, 0) > 0 AS complete
+FROM days LEFT JOIN raw_days USING (batch_date) LEFT JOIN clean_days USING (batch_date)
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per report name, for reports whose result is fixed exactly."""
     return {
@@ -564,6 +594,8 @@ def oracle_queries() -> dict[str, str]:
         "subscriber_profile": SUBSCRIBER_PROFILE_SQL,
         "calls_outside_subscription": CALLS_OUTSIDE_SUBSCRIPTION_SQL,
         "reconcile_processed_zone": RECONCILE_PROCESSED_ZONE_SQL,
+        "daily_zone_audit": DAILY_ZONE_AUDIT_SQL,
+        "streaming_call_job": CALLER_PROFILE_OF_BOTH_MONTHS_SQL,
         "streaming_clean_calls": CLEAN_CALLS_SQL,
         "streaming_daily_zone_writer": STREAMED_DAILY_ZONE_SQL,
         "streaming_caller_totals": CALLER_CALL_METRICS_SQL,

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from dialstat.operators.reconcile import reconcile_bags
+from dialstat.operators.reconcile import changed_days, reconcile_bags, reconcile_bags_by_day
 from dialstat.plans import daily
 from dialstat.operators.calls import clean_call_records
 from dialstat.plans.activation import activation_job, activation_job_from_exports, merge_exports, publish_activation_update, read_result
@@ -247,3 +247,42 @@ def test_publishing_lists_new_and_moved_numbers(spark, scratch):
     got = publish_activation_update(spark, old.where("phone_number != '2'").union(late), release, f"{scratch}/changes")
     assert {tuple(r) for r in got.collect()} == {("1", "moved", d(2020, 1, 1), d(2021, 1, 1)), ("3", "new", None, None)}
     assert read_result(spark, release, "csv").where("phone_number = '1'").collect()[0][1] == d(2021, 1, 1)
+
+
+def audited(spark, raw, processed, application):
+    return {r.batch_date.day: tuple(r)[1:] for r in daily.audit_zones(spark, raw, processed, application).collect()}
+
+
+def test_audit_finds_the_day_that_lost_or_repeats_a_row(spark, scratch, raw_folder):
+    write_day(raw_folder, dt.date(2024, 3, 5), [])
+    open(f"{raw_folder}/call_histories_20241399.csv", "w").close()  # no such day
+    processed, application = f"{scratch}/p", f"{scratch}/a"
+    daily.daily_call_job(spark, raw_folder, processed, application)
+    whole = audited(spark, raw_folder, processed, application)
+    assert whole == {1: (2, 1, 1, 1, 1, True), 2: (2, 2, 2, 2, 2, True), 3: (2, 2, 2, 1, 1, True), 4: (0, 0, 0, 0, 0, False), 5: (0, 0, 0, 0, 0, False)}
+    assert daily.differences_from_raw(spark, raw_folder, processed).count() == 0
+    for zone, day in ((processed, 2), (application, 3)):
+        again = spark.read.parquet(zone).where(f"batch_date = '2024-03-0{day}'").limit(1)
+        again.write.mode("append").partitionBy("batch_date").parquet(zone)
+        now = audited(spark, raw_folder, processed, application)
+        assert {d for d in now if now[d][-1] != whole[d][-1]} == ({2} if zone == processed else {2, 3})
+    assert [(r.side, r.copies) for r in daily.differences_from_raw(spark, raw_folder, processed).collect()] == [("actual_only", 1)]
+
+
+def test_only_days_that_differ_are_compared(spark):
+    rows = [(None, "a", None), (1, "a", None), (1, "a", None), (2, None, "b"), (3, "x", "y")]
+    table = spark.createDataFrame(rows, "day int, a string, b string")
+    assert changed_days(table, table.orderBy("a"), "day") == []
+    # One row less, a value in another column, and a day that only one side has.
+    other = spark.createDataFrame([(None, "a", None), (1, "a", None), (2, "b", None), (3, "x", "y"), (4, "z", "z")], "day int, a string, b string")
+    assert set(changed_days(table, other, "day")) == {1, 2, 4}
+    assert rows_of_any(reconcile_bags_by_day(table, other, "day").groupBy("day").count().orderBy("day")) == [(1, 1), (2, 2), (4, 1)]
+    assert reconcile_bags_by_day(table, table, "day").count() == 0
+    moved = table.where("day is not null").unionByName(spark.createDataFrame([(None, "c", None)], table.schema))
+    assert changed_days(table, moved, "day") == [None] and reconcile_bags_by_day(table, moved, "day").count() == 2
+
+
+def test_files_differ_by_one_row_at_most(spark, scratch):
+    write_table(spark.range(0, 103, 1, 7).where("id % 3 != 0 or id > 50"), f"{scratch}/out", "parquet", files=5)
+    sizes = [spark.read.parquet(p).count() for p in glob.glob(f"{scratch}/out/part-*.parquet")]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
