@@ -29,8 +29,8 @@ PART = 16
 CHUNK = 4_000_000
 #: Shards are sorted up to about this many bytes at a time.
 SHARD = 4_000_000
-#: The strings of a key are dealt out one by one if more documents than this have it: about a tenth of a shard.
-MANY_DOCS = SHARD // 700
+#: The strings of a key are dealt out one by one if more documents than this have it: their text would fill a shard.
+MANY_DOCS = SHARD // 70
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -80,7 +80,7 @@ def _codes(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed >> np.uint64(33)) % np.uint64(buckets) << np.uint64(32) | (mixed ^ keys) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-_KEYS = "bucket int, known boolean, codes binary, ids binary"
+_KEYS = "bucket int, known boolean, codes binary, ids binary, several binary"
 
 
 def _collect_keys(length: int, buckets: int):
@@ -92,19 +92,19 @@ def _collect_keys(length: int, buckets: int):
                 codes, docs = _distinct(_codes(keys, buckets), ids[first + text])
                 starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]]) if len(codes) else np.zeros(0, np.int64)
                 several = np.diff(np.r_[starts, len(codes)]) > 1
-                # Keys that several of these documents have go out once, without a document.
-                single = np.where(several, -1, docs[starts])
+                # Keys that several of these documents have go out once, marked as such.
+                single = docs[starts]
                 rows = []
                 into = codes[starts] >> 32
                 cuts = np.flatnonzero(np.r_[True, into[1:] != into[:-1], True]) if len(into) else [0]
                 for a, b in zip(cuts, cuts[1:], strict=False):
-                    rows.append((int(into[a]), False, codes[starts[a:b]].astype("<u4").tobytes(), single[a:b].tobytes()))
+                    rows.append((int(into[a]), False, codes[starts[a:b]].astype("<u4").tobytes(), single[a:b].tobytes(), several[a:b].tobytes()))
                 inside = np.repeat(several, np.diff(np.r_[starts, len(codes)]))
                 if inside.any():
-                    rows.append((int(codes[0] + len(codes)) % buckets, True, codes[inside].tobytes(), docs[inside].tobytes()))
+                    rows.append((int(codes[0] + len(codes)) % buckets, True, codes[inside].tobytes(), docs[inside].tobytes(), b""))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()), strict=True)], ["bucket", "known", "codes", "ids"]
+                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.bool_(), *[pa.binary()] * 3), strict=True)], ["bucket", "known", "codes", "ids", "several"]
                     )
 
     return collect
@@ -127,10 +127,11 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(found)], ["doc_id", "code"])
         new = np.frombuffer(b"".join(c for c, k in zip(codes, known, strict=True) if not k), "<u4")
         docs = np.frombuffer(b"".join(i for i, k in zip(ids, known, strict=True) if not k), np.int64)
+        several = np.frombuffer(b"".join(bucket.column("several").to_pylist()), bool)
         order = np.argsort(new)
-        new, docs = new[order], docs[order]
+        new, docs, several = new[order], docs[order], several[order]
         same = new[1:] == new[:-1]
-        shared = (np.r_[False, same] | np.r_[same, False])[: len(new)] & (docs >= 0)
+        shared = (np.r_[False, same] | np.r_[same, False])[: len(new)] & ~several
         yield pa.RecordBatch.from_arrays([pa.array(docs[shared]), pa.array(new[shared].astype(np.int64) | upper)], ["doc_id", "code"])
 
 
@@ -278,6 +279,23 @@ def shared_regions(docs: DataFrame, length: int = 50) -> DataFrame:
     return docs.join(marks, "doc_id").select("doc_id", "text", "codes").mapInArrow(_cut_regions(length, parts, shards, common), _REGIONS)
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of a document that overlap or touch become one."""
+    for batch in batches:
+        lists = batch.column(1)
+        row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        first, last = (part.to_numpy() for part in lists.flatten().flatten())
+        order = np.lexsort((first, row))
+        row, first, last = row[order], first[order], last[order]
+        # Texts are shorter than 2 to the 32nd bytes, so those of later rows always come after.
+        reached = np.maximum.accumulate(last + (row << 32))
+        starts = np.flatnonzero(np.r_[True, first[1:] + (row[1:] << 32) > reached[:-1]]) if len(row) else np.zeros(0, np.int64)
+        ends = reached[np.r_[starts[1:], len(row)] - 1] - (row[starts] << 32)
+        cuts = pa.array(np.searchsorted(row[starts], np.arange(len(lists) + 1)), pa.int32())
+        spans = pa.StructArray.from_arrays([pa.array(first[starts]), pa.array(ends)], ["first", "last"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(cuts, spans)], ["doc_id", "spans"])
+
+
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id`` and ``spans``: the parts of each document, in bytes, that smaller documents have too.
 
@@ -285,7 +303,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = shared_regions(docs, length).repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(_sort_shards(length), "doc_id long, first long, last long")
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
+    collected = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return collected.mapInArrow(_merge_spans, "doc_id long, spans array<struct<first:long,last:long>>")
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:

@@ -180,6 +180,10 @@ def test_repeated_text_matches_brute_force(docs):
         expected[i] = (len(data), len(gone), sum(k - 1 not in gone for k in gone), bytes(b for k, b in enumerate(data) if k not in gone))
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_text(docs).collect()}
     assert found == expected
+    # The same with ids below 0, in as many chunks as there are documents.
+    below = docs.withColumn("doc_id", docs.doc_id - 100).repartition(len(TEXTS), "doc_id")
+    found = {r.doc_id + 100: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_text(below).collect()}
+    assert found == expected
 
 
 def test_suffix_arrays_are_sorted():
