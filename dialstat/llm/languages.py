@@ -10,7 +10,6 @@ larger share in it, which the scores make up for.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ FEATURES = 1 << 15
 SCALE = 100.0
 #: So many different texts of a language are sampled at least, or all it has.
 LEAST_TEXTS = 100
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -69,6 +67,13 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _mean_weights(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The mean of the features' weights. Those of long texts are counted first, so memory doesn't grow with the text times the languages."""
+    if len(features) <= FEATURES:
+        return weights[features].mean(axis=0, dtype=np.float64)
+    return np.bincount(features, minlength=FEATURES) @ weights.astype(np.float64) / len(features)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -161,10 +166,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
         known = shared.value
         out = []
         for value in texts:
-            if value is None or not known.languages or not _LETTER.search(value):
+            if value is None or not known.languages or not any(map(str.isalpha, value)):
                 out.append(("und", 0.0))
                 continue
-            chance = _softmax((known.weights[_features(value)].mean(axis=0, dtype=np.float64) + known.bias) / known.temperature)
+            chance = _softmax((_mean_weights(known.weights, _features(value)) + known.bias) / known.temperature)
             best = int(np.argmax(chance))
             out.append((known.languages[best], min(1.0, float(chance[best]))))
         return pd.DataFrame(out, columns=["lang_pred", "score"])

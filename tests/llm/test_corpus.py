@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dialstat.llm import chat, repeated_text
+from dialstat.llm import chat, languages, repeated_text
 from dialstat.llm.contamination import find_contained_items
 from dialstat.llm.groups import connected
 from dialstat.llm.languages import predict_languages, train_language_model
@@ -262,10 +262,17 @@ def test_languages_are_told_apart(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = train_language_model(table.where("doc_id < 40"))
     assert predict_languages(table.where("doc_id >= 40"), model).where("lang != lang_pred").count() == 0
-    odd = predict_languages(spark.createDataFrame([(None,), ("",), ("12 %",)], "text string"), model).collect()
+    odd = predict_languages(spark.createDataFrame([(None,), ("",), ("12 %",), ("² ½ _",)], "text string"), model).collect()
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_long_texts_are_counted_before_they_are_weighed():
+    draw = np.random.default_rng(6)
+    weights = draw.normal(size=(languages.FEATURES, 3)).astype(np.float32)
+    features = draw.integers(0, languages.FEATURES, 3 * languages.FEATURES).astype(np.uint32)
+    assert np.allclose(languages._mean_weights(weights, features), weights[features].mean(axis=0, dtype=np.float64))
+
+
 def test_rare_languages_are_learned(spark):
     # Made-up sentences: 6000 in one language, 12 in another.
     words = {"en": "the house with green water over there".split(), "de": "das schöne große wasser über dem häuschen".split()}
