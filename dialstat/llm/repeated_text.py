@@ -254,7 +254,15 @@ def _sort_shards(length: int):
                 if known:
                     yield as_spans(docs, start, start + number + length - 1)
                     continue
-                region, place = _later_strings(b"".join(rows.column("text").to_pylist()), docs, number, length)
+                text = b"".join(rows.column("text").to_pylist())
+                ends = np.cumsum(number + length - 1)
+                bodies = [text[a:b] for a, b in zip((ends - number - length + 1).tolist(), ends.tolist(), strict=True)]
+                # Of regions that are equal as a whole, only that of the smallest document needs sorting.
+                later = _have_smaller(bodies, docs)
+                yield as_spans(docs[later], start[later], start[later] + number[later] + length - 1)
+                text = b"".join([body for body, out in zip(bodies, later.tolist(), strict=True) if not out])
+                docs, start, number = docs[~later], start[~later], number[~later]
+                region, place = _later_strings(text, docs, number, length)
                 if len(region):
                     cuts = np.flatnonzero(np.r_[True, (region[1:] != region[:-1]) | (place[1:] != place[:-1] + 1), True])
                     a, b = cuts[:-1], cuts[1:] - 1
