@@ -21,6 +21,8 @@ from dialstat.sources.workspace import new_work_dir
 
 #: The links of one caller are dealt to blocks of about this many.
 BLOCK = 100_000
+#: Callers with more than a block of links are broadcast if there can be no more than this.
+BROADCAST_CALLERS = 100_000
 
 
 def call_links(calls: DataFrame) -> DataFrame:
@@ -54,12 +56,15 @@ def network_rank(links: DataFrame, follow: float = 0.85, tolerance: float = 2e-4
     nodes = _stored(
         links.select(F.inline(ends)).groupBy("node").agg(F.sum(1 - F.col("out")).alias("links_in"), F.sum("out").alias("links_out")), "nodes"
     )
-    total, dead_ends = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("links_out") == 0)).head()
+    total, dead_ends, n_links = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("links_out") == 0), F.sum("links_out")).head()
     if not total:
         return nodes.select(F.col("node").alias("phone_number"), "links_in", "links_out", F.lit(0.0).alias("rank"))
     blocks = F.ceil(F.col("links_out") / block).cast("int")
     parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     busy = nodes.where(F.col("links_out") > block).select(F.col("node").alias("caller"), blocks.alias("blocks"))
+    # A share of the links bounds how many busy callers there can be. Beyond a few megabytes Spark shuffles instead.
+    if n_links / block <= BROADCAST_CALLERS:
+        busy = F.broadcast(busy)
     dealt = (
         links.join(busy, "caller", "left")
         .select("caller", F.coalesce(F.pmod(F.xxhash64("callee"), "blocks").cast("int"), F.lit(0)).alias("block"), "callee")
