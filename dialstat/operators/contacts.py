@@ -8,6 +8,10 @@ The rank is a sum of shares, one for each length of the walk before it. Every
 round carries the last shares one call further. As a round only multiplies and adds, a share that shrank
 by a factor between two values everywhere keeps shrinking between them, which
 gives a lower and an upper bound for all that is still to come. The rounds end when the two are close.
+
+How close a number's contacts are to one another is counted from triangles.
+Each is found from its corner with the fewest contacts, so that no hotline ever
+has its contacts compared with each other.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialstat.functions import normal_phone_number
 from dialstat.operators.calls import CALLEE, CALLER
 from dialstat.sources.workspace import new_work_dir
 
@@ -112,3 +117,61 @@ def network_rank(links: DataFrame, follow: float = 0.85, tolerance: float = 2e-4
 def contact_network_rank(calls: DataFrame) -> DataFrame:
     """The rank of every number that calls another or is called by one, however often they call."""
     return network_rank(call_links(calls))
+
+
+def _meet(rows: DataFrame, key: str, spread: str, table: DataFrame, busy: DataFrame) -> DataFrame:
+    """``rows`` joined with ``table`` (one row per ``node``) where ``key`` is the node.
+
+    Rows of a busy node are dealt to its blocks by the column ``spread``, and each block gets a copy of the node's row.
+    """
+    dealt = rows.join(busy.withColumnRenamed("node", key), key, "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64(spread), "blocks").cast("int"), F.lit(0)))
+    copies = table.join(busy, "node", "left").withColumn("block", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+    return dealt.drop("blocks").join(copies.drop("blocks").withColumnRenamed("node", key), [key, "block"]).drop("block")
+
+
+def circle_closeness(links: DataFrame, block: int = BLOCK) -> DataFrame:
+    """How many of each number's contacts are contacts of each other: ``phone_number, contacts, linked_pairs, closeness``.
+
+    ``links`` holds every linked pair once (``one``, ``other``). Numbers with fewer than two contacts have no row.
+
+    Numbers are put in order of their contacts. Each keeps a list of the
+    contacts after it, which for n links is never longer than the root of 2n,
+    however many contacts it has. Where two linked numbers have the same
+    number in their lists, the three are a triangle.
+    """
+    links = _stored(links, "links")
+    nodes = _stored(links.select(F.explode(F.array("one", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("contacts")), "nodes")
+    busy = nodes.where(F.col("contacts") > block).select("node", F.ceil(F.col("contacts") / block).cast("int").alias("blocks"))
+    # The links bound how many busy numbers there can be. Beyond a few megabytes Spark shuffles instead.
+    if 2 * links.count() / block <= BROADCAST_CALLERS:
+        busy = F.broadcast(busy)
+    counted = _meet(links, "one", "other", nodes.withColumnRenamed("contacts", "n_one"), busy)
+    counted = _meet(counted, "other", "one", nodes.withColumnRenamed("contacts", "n_other"), busy)
+    ends = F.array_sort(F.array(F.struct(F.col("n_one").alias("n"), F.col("one").alias("node")), F.struct(F.col("n_other").alias("n"), F.col("other").alias("node"))))
+    later = _stored(
+        counted.select(ends.alias("ends"))
+        .groupBy(F.col("ends")[0]["node"].alias("node"))
+        .agg(F.transform(F.array_sort(F.collect_list(F.col("ends")[1])), lambda end: end["node"]).alias("later")),
+        "later-contacts",
+    )
+    rest = F.slice("later", F.col("at") + 2, F.size("later"))
+    pairs = later.select("node", "later", F.posexplode("later").alias("at", "next")).where(F.col("at") + 1 < F.size("later")).select("node", "next", rest.alias("rest"))
+    common = _meet(pairs, "next", "node", later, busy).select("node", "next", F.array_intersect("rest", "later").alias("common")).where(F.size("common") > 0)
+    found = F.size("common").cast("long").alias("n")
+    corners = F.concat(
+        F.array(F.struct(F.col("node"), found), F.struct(F.col("next").alias("node"), found)),
+        F.transform("common", lambda third: F.struct(third.alias("node"), F.lit(1).cast("long").alias("n"))),
+    )
+    linked = common.select(F.inline(corners)).groupBy("node").agg(F.sum("n").alias("linked_pairs"))
+    contacts, linked_pairs = F.col("contacts"), F.coalesce("linked_pairs", F.lit(0).cast("long"))
+    return (
+        nodes.where(contacts >= 2)
+        .join(linked, "node", "left")
+        .select(F.col("node").alias("phone_number"), "contacts", linked_pairs.alias("linked_pairs"), (linked_pairs / (contacts * (contacts - 1) / 2)).alias("closeness"))
+    )
+
+
+def contact_circle_closeness(calls: DataFrame) -> DataFrame:
+    """The closeness of every number's contacts: those that it calls or is called by, all spellings of a number being one."""
+    ends = calls.select(normal_phone_number(CALLER).alias("a"), normal_phone_number(CALLEE).alias("b")).where("a != b")
+    return circle_closeness(ends.select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")).distinct())

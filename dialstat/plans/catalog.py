@@ -34,6 +34,11 @@ def raw_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, CALL_RECORDS)
 
 
+def raw_calls_of_both_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both call tables, matched by column name; columns that one lacks are NULL there."""
+    return raw_calls(spark, tables_dir).unionByName(table(spark, tables_dir, LATER_CALLS), allowMissingColumns=True)
+
+
 def clean_calls_of_both_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned calls of both call tables, matched by column name."""
     first = raw_calls(spark, tables_dir)

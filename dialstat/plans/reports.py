@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstat.operators import calls as calls_ops
-from dialstat.operators import contacts, coverage, graph, months, ownership, profile, reconcile, traffic
+from dialstat.operators import contacts, coverage, graph, mobility, months, ownership, profile, reconcile, traffic
 from dialstat.plans import catalog
 from dialstat.plans.activation import merge_exports
 from dialstat.plans.catalog import clean_calls, history, raw_calls
@@ -241,6 +241,16 @@ def contact_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contacts.contact_network_rank(raw_calls(spark, tables_dir))
 
 
+def contact_circle_closeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each number's contacts call one another."""
+    return contacts.contact_circle_closeness(catalog.raw_calls_of_both_months(spark, tables_dir))
+
+
+def cell_to_cell_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of callers between cells. They ignore repeated calls, so rows are typed but not de-duplicated."""
+    return mobility.cell_to_cell_moves(calls_ops.apply_cleaners(catalog.raw_calls_of_both_months(spark, tables_dir), calls_ops.cleaners()))
+
+
 # --- models -----------------------------------------------------------------
 
 

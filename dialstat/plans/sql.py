@@ -538,6 +538,59 @@ FROM days LEFT JOIN raw_days USING (batch_date) LEFT JOIN clean_days USING (batc
 """
 )
 
+_CALLER_AND_CALLEE = f"{_NORMAL} AS caller, {_NORMAL.replace('from_phone_number', 'to_phone_number')} AS callee"
+
+# Cleaned calls with every column in its normal form, equal rows kept once.
+CLEAN_CALLS_BY_METADATA_SQL = (
+    _BOTH_MONTHS
+    + f""", calls AS (SELECT *, {_CALLER_AND_CALLEE} FROM clean)
+SELECT DISTINCT caller AS from_phone_number, callee AS to_phone_number, start_time, call_duration, imei,
+       upper({_STRIP.format(c="location")}) AS location, source_file, upper({_STRIP.format(c="call_type")}) AS call_type
+FROM calls
+"""
+)
+
+# Moves between cells: each caller's calls in order, compared with the one before.
+CELL_TO_CELL_MOVES_SQL = (
+    _BOTH_MONTHS
+    + f""",
+seen AS (
+  SELECT DISTINCT {_NORMAL} AS caller, start_time, upper({_STRIP.format(c="location")}) AS cell
+  FROM clean WHERE from_phone_number IS NOT NULL AND start_time IS NOT NULL AND location IS NOT NULL),
+steps AS (SELECT caller, lag(cell) OVER (PARTITION BY caller ORDER BY start_time, cell) AS before, cell FROM seen)
+SELECT before AS from_location, cell AS to_location, count(*) AS moves, count(DISTINCT caller) AS callers
+FROM steps WHERE before <> cell GROUP BY 1, 2
+"""
+)
+
+# Contacts of a number that are contacts of each other: every pair of them looked up among the links.
+CONTACT_CIRCLE_CLOSENESS_SQL = (
+    _BOTH_MONTHS
+    + f""",
+calls AS (SELECT {_CALLER_AND_CALLEE} FROM clean),
+links AS (SELECT caller AS a, callee AS b FROM calls WHERE caller <> callee UNION SELECT callee, caller FROM calls WHERE caller <> callee),
+pairs AS (
+  SELECT x.a AS number, count(*) AS linked_pairs
+  FROM links x JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY 1)
+SELECT a AS phone_number, count(*) AS contacts, coalesce(any_value(linked_pairs), 0) AS linked_pairs,
+       coalesce(any_value(linked_pairs), 0) / (count(*) * (count(*) - 1) / 2) AS closeness
+FROM links LEFT JOIN pairs ON a = number GROUP BY 1 HAVING count(*) >= 2
+"""
+)
+
+# Daily profiles without the calls that a caller made before its number's real activation date.
+REMOVE_FORMER_OWNER_CALLS_SQL = (
+    _BOTH_MONTHS
+    + ", subs AS (SELECT * FROM subscriptions UNION ALL SELECT * FROM subscription_changes),"
+    + _FLAGS.format(src="subs")
+    + f""", rad AS ({_ACTIVATION}),
+own AS (
+  SELECT c.*, {_BATCH} AS batch_date
+  FROM clean c LEFT JOIN rad ON rad.phone_number = {_NORMAL}
+  WHERE coalesce(real_activation_date <= CAST(start_time AS DATE), true) AND {_BATCH} IS NOT NULL),"""
+    + _profile("batch_date", "own")
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """SQL per report name, for reports whose result is fixed exactly."""
@@ -593,6 +646,10 @@ def oracle_queries() -> dict[str, str]:
         "silent_active_numbers": SILENT_ACTIVE_NUMBERS_SQL,
         "subscriber_profile": SUBSCRIBER_PROFILE_SQL,
         "calls_outside_subscription": CALLS_OUTSIDE_SUBSCRIPTION_SQL,
+        "clean_calls_by_metadata": CLEAN_CALLS_BY_METADATA_SQL,
+        "cell_to_cell_moves": CELL_TO_CELL_MOVES_SQL,
+        "contact_circle_closeness": CONTACT_CIRCLE_CLOSENESS_SQL,
+        "remove_former_owner_calls": REMOVE_FORMER_OWNER_CALLS_SQL,
         "reconcile_processed_zone": RECONCILE_PROCESSED_ZONE_SQL,
         "daily_zone_audit": DAILY_ZONE_AUDIT_SQL,
         "streaming_call_job": CALLER_PROFILE_OF_BOTH_MONTHS_SQL,

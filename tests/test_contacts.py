@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from dialstat.operators.contacts import contact_network_rank, network_rank
+from dialstat.operators.contacts import circle_closeness, contact_circle_closeness, contact_network_rank, network_rank
 
 
 def dense(pairs, follow=0.85):
@@ -51,3 +53,21 @@ def test_calls_to_oneself_without_an_end_or_repeated_do_not_count(spark):
     calls = spark.createDataFrame(rows, "from_phone_number string, to_phone_number string")
     check(contact_network_rank(calls).collect(), {("a", "b"), ("b", "c"), ("a ", "b")})
     assert contact_network_rank(calls.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("block", [4, 100_000])
+@pytest.mark.parametrize("name,pairs", list(graphs()), ids=lambda v: v if isinstance(v, str) else "")
+def test_closeness_equals_looking_up_every_pair(spark, name, pairs, block):
+    links = {tuple(sorted(pair)) for pair in pairs}
+    circles = {n: {a if b == n else b for a, b in links if n in (a, b)} for pair in links for n in pair}
+    expected = {n: (len(c), sum(pair in links for pair in combinations(sorted(c), 2))) for n, c in circles.items() if len(c) > 1}
+    rows = circle_closeness(spark.createDataFrame(sorted(links), "one string, other string"), block).collect()
+    assert {r.phone_number: (r.contacts, r.linked_pairs) for r in rows} == expected
+    assert all(r.closeness == pytest.approx(2 * r.linked_pairs / (r.contacts * (r.contacts - 1))) for r in rows)
+
+
+def test_spellings_and_directions_are_one_contact(spark):
+    rows = [("+841", "02"), ("02 ", "01"), ("01", "03"), ("03", "02"), ("03", "+843"), (None, "01"), ("04", "01")]
+    calls = spark.createDataFrame(rows, "from_phone_number string, to_phone_number string")
+    assert {tuple(r) for r in contact_circle_closeness(calls).collect()} == {("01", 3, 1, 1 / 3), ("02", 2, 1, 1.0), ("03", 2, 1, 1.0)}
+    assert contact_circle_closeness(calls.where("false")).count() == 0
