@@ -17,6 +17,7 @@ import base64
 import bisect
 import re
 import struct
+import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -35,6 +36,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens may join neighbouring white space, so texts with such are tokenised whole.
 _JOINED_SPACES = re.compile(r"\s\s")
+#: What a dictionary needs for an entry, besides its key and value.
+_ENTRY_BYTES = 50
 
 
 class WordTokenizer:
@@ -44,35 +47,42 @@ class WordTokenizer:
     and never letters with punctuation.
     """
 
-    def __init__(self, path: str, limit: int = 800_000) -> None:
+    def __init__(self, path: str, limit: int = 150_000_000) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode_whole = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
+        #: About how many bytes the known words take, and from which size on they are forgotten.
+        self.held = 0
         self.limit = limit
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Per text its ids as little-endian 32-bit numbers."""
-        split = [self._split(text) for text in texts]
-        new = {word for words in split for word in words if word not in self.known}
-        if len(self.known) + len(new) > self.limit:
+        """Per text its ids as little-endian 32-bit numbers. Texts that are tokenised whole are not kept."""
+        if self.held > self.limit:
             self.known.clear()
-            new = {word for words in split for word in words}
+            self.held = 0
+        split = [self._split(text) for text in texts]
+        new = {word for words in split if words for word in words if word not in self.known}
         # A full stop or comma after a letter is a token of its own.
         ended = {word for word in new if len(word) > 2 and word[-1] in ".," and word[-2].isalpha()}
-        self._add([word for word in {*(new - ended), *(word[:-1] for word in ended), ".", ","} if word not in self.known])
+        for word in {*(new - ended), *(word[:-1] for word in ended), ".", ","} - self.known.keys():
+            self._keep(word, self._ids(word))
         for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self._keep(word, self.known[word[:-1]] + self.known[word[-1]])
+        return [self._ids(text) if words is None else b"".join(map(self.known.__getitem__, words)) for text, words in zip(texts, split, strict=True)]
 
-    def _split(self, text: str) -> list[str]:
+    def _split(self, text: str) -> list[str] | None:
         if "\0" in text or _JOINED_SPACES.search(text):
-            return [text]
+            return None
         return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
-    def _add(self, words: list[str]) -> None:
-        for word in words:
-            self.known[word] = struct.pack(f"<{len(ids)}I", *ids) if (ids := self.encode_whole(word)) else b""
+    def _ids(self, text: str) -> bytes:
+        ids = self.encode_whole(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += sys.getsizeof(word) + sys.getsizeof(ids) + _ENTRY_BYTES
 
 
 #: Kept between the tasks of a worker, as most words come again.
@@ -149,9 +159,11 @@ def place_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; each sequence is filled without gaps from 0.
 
-    Reads ``length`` (1 to ``capacity``); all other columns pass through.
+    Reads ``length`` (1 to ``capacity``); all other columns pass through, but
+    for ones that have the names of the two new ones: those are replaced.
     Repeated rows are packed each on their own. An empty table gives no rows.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [c for c in ("length", "doc_id", "piece") if c in pieces.columns]
     # The number has the partition in its upper bits and counts up within it, so a length is one run per partition.

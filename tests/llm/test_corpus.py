@@ -17,7 +17,7 @@ from dialstat.llm.groups import connected
 from dialstat.llm.languages import predict_languages, train_language_model
 from dialstat.llm.lines import remove_repeated_lines
 from dialstat.llm.near_duplicates import group_near_duplicates
-from dialstat.llm.packing import pack, place_runs, tokenize_pieces
+from dialstat.llm.packing import WordTokenizer, pack, place_runs, tokenize_pieces
 from dialstat.llm.quality import judge_quality, quality_report
 from dialstat.llm.repeated_text import remove_repeated_text
 from dialstat.llm.suffixes import suffix_array
@@ -209,6 +209,25 @@ def test_pieces_hold_the_tokens_and_fill_sequences(docs):
         assert all(zlib.crc32(ids[p.start : p.start + p.length].tobytes()) == p.ids_crc32 for p in pieces)
 
 
+def test_the_tokenizer_forgets_words_by_their_bytes():
+    encoder = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), limit=20_000)
+    # Made up: a blank line makes a text one that is tokenised whole.
+    whole = [f"{prose(k, 300)}\n\n{prose(-k - 1, 5)}" for k in range(20)]
+    first = encoder.encode(whole)
+    assert set(encoder.known) <= {".", ","} and first == encoder.encode(whole)
+    texts = [prose(k, 100) for k in range(30)]
+    once = encoder.encode(texts)
+    assert encoder.held > encoder.limit
+    assert encoder.encode(texts[:1]) == once[:1] and encoder.held < encoder.limit
+
+
+def test_columns_named_like_new_ones_are_replaced(spark):
+    pieces = spark.createDataFrame([(1, 0, 7, "x", "y"), (2, 0, 3, "x", "y")], "doc_id long, piece int, length long, sequence_id string, offset string")
+    packed = pack(pieces, 10)
+    assert packed.columns == ["doc_id", "piece", "length", "sequence_id", "offset"]
+    assert sorted((r.doc_id, r.sequence_id, r.offset) for r in packed.collect()) == [(1, 0, 0), (2, 0, 7)]
+
+
 def test_runs_place_every_document_once():
     counts = {7: 3, 5: 4, 3: 5, 2: 9, 1: 2}
     used: dict[int, int] = {}
