@@ -171,6 +171,26 @@ def test_late_calls_are_dropped_once_their_window_closed(spark, scratch):
     assert all(w < dt.datetime(2024, 3, 2, 12) for w, _ in got)  # later windows are still open
 
 
+def test_calls_of_one_large_file_are_never_late_for_each_other(spark, scratch, monkeypatch):
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    # Made-up traffic: one call in every hour of the day, then a next day that closes its windows.
+    for i, lines in enumerate([[f"0900000001;0900000002;0{day}/03/2024 {h:02d}:00:00;60;351;A" for h in range(24)] for day in (1, 2, 3)]):
+        path = f"{inbox}/call_histories_202403{i + 1:02d}.csv"
+        with open(path, "w") as f:
+            f.write("\n".join([HEADER, *lines]) + "\n")
+        os.utime(path, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    # A large file's calls reach the zone in many files.
+    monkeypatch.setattr(calls, "clean_call_records", lambda raw: clean_call_records(raw).repartition(6, calls.START))
+    spark.conf.set("spark.sql.files.openCostInBytes", 1 << 30)
+    try:
+        calls.stream_late_call_drop(spark, inbox, f"{scratch}/out", f"{scratch}/ck")
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    got = sorted(r.window_start for r in spark.read.parquet(f"{scratch}/out").where("calls = 1").collect())
+    assert got[:48] == [dt.datetime(2024, 3, day, h) for day in (1, 2) for h in range(24)]
+
+
 def april_file(folder, day, lines, mtime):
     # Made-up calls in another layout with one more column.
     os.makedirs(folder, exist_ok=True)
