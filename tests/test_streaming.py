@@ -220,6 +220,30 @@ def test_call_job_streams_files_of_both_layouts(spark, scratch):
     assert spark.read.parquet(application).count() >= got.count()
 
 
+def test_call_job_makes_profiles_once_for_all_waiting_files(spark, scratch, monkeypatch):
+    inbox, zone, application, ck = (f"{scratch}/{name}" for name in ("inbox", "zone", "profiles", "ck"))
+    made = []
+
+    def stop_first(facts, then=calls.profiles_of_facts):
+        made.append(facts)
+        if len(made) == 1:
+            raise RuntimeError("stopped")
+        return then(facts)
+
+    monkeypatch.setattr(calls, "profiles_of_facts", stop_first)
+    # One file more than a batch takes, with made-up calls in the first and in the last.
+    for day in range(1, 10):
+        monkeypatch.setitem(DAYS, day, {1: DAYS[1], 9: DAYS[2]}.get(day, []))
+        deliver(inbox, day, 1_700_000_000 + day)
+    with pytest.raises(RuntimeError, match="stopped"):
+        calls.stream_call_job(spark, inbox, zone, application, ck)
+    # No file is new, but the profiles are still to be made.
+    for _ in range(2):
+        got = calls.stream_call_job(spark, inbox, zone, application, ck)
+        assert reconcile_bags(got, caller_profile(batch_clean(spark, inbox))).count() == 0
+    assert len(made) == 2
+
+
 def test_a_batch_that_runs_again_adds_nothing_twice(spark, scratch, monkeypatch):
     inbox, state, ck = f"{scratch}/inbox", f"{scratch}/state", f"{scratch}/ck"
     deliver(inbox, 1, 1_700_000_000)
