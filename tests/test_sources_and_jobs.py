@@ -13,6 +13,7 @@ from dialstat.operators.reconcile import changed_days, reconcile_bags, reconcile
 from dialstat.plans import daily
 from dialstat.operators.calls import clean_call_records
 from dialstat.plans.activation import activation_job, activation_job_from_exports, merge_exports, publish_activation_update, read_result
+from dialstat.sources.partitions import replace_partitions
 from dialstat.sources.readers import read_call_files, read_table
 from dialstat.sources.writers import write_table
 
@@ -286,3 +287,21 @@ def test_files_differ_by_one_row_at_most(spark, scratch):
     write_table(spark.range(0, 103, 1, 7).where("id % 3 != 0 or id > 50"), f"{scratch}/out", "parquet", files=5)
     sizes = [spark.read.parquet(p).count() for p in glob.glob(f"{scratch}/out/part-*.parquet")]
     assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_each_zone_is_written_after_one_shuffle_and_as_small_files(spark, scratch, raw_folder, monkeypatch):
+    plans = []
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace_partitions(df, *args)
+
+    monkeypatch.setattr(daily, "replace_partitions", noted)
+    daily.process_days(spark, raw_folder, f"{scratch}/p", f"{scratch}/a")
+    assert [plan.count("Exchange hashpartitioning") + plan.count("Exchange rebalance") for plan in plans] == [1, 1]
+    # Files so large that they need more partitions than usual give the same rows.
+    monkeypatch.setattr(daily, "RAW_BYTES", 10)
+    monkeypatch.setattr(daily, "ZONE_BYTES", 500)
+    daily.process_days(spark, raw_folder, f"{scratch}/p2", f"{scratch}/a2")
+    for zone in "pa":
+        assert reconcile_bags(daily.read_zone(spark, f"{scratch}/{zone}"), daily.read_zone(spark, f"{scratch}/{zone}2")).count() == 0
