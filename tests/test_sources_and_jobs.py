@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import gzip
 import hashlib
 import os
 
@@ -153,6 +154,19 @@ def test_first_run_over_a_file_with_only_a_header(spark, scratch):
     assert daily.daily_call_job(spark, f"{scratch}/raw", f"{scratch}/p", f"{scratch}/a").count() == 0
 
 
+def test_compressed_daily_files_give_the_same_zones(spark, scratch, raw_folder):
+    plain = daily.daily_call_job(spark, raw_folder, f"{scratch}/p0", f"{scratch}/a0")
+    os.makedirs(f"{scratch}/packed")
+    for path in glob.glob(f"{raw_folder}/*.csv"):
+        with open(path, "rb") as f, gzip.open(f"{scratch}/packed/{os.path.basename(path)}.gz", "wb") as out:
+            out.write(f.read())
+    packed = daily.daily_call_job(spark, f"{scratch}/packed", f"{scratch}/p1", f"{scratch}/a1")
+    assert packed.count() == 4 and reconcile_bags(packed, plain).count() == 0
+    # Also the names of the source files.
+    assert reconcile_bags(daily.read_zone(spark, f"{scratch}/p1"), daily.read_zone(spark, f"{scratch}/p0")).count() == 0
+    assert daily.differences_from_raw(spark, f"{scratch}/packed", f"{scratch}/p0").count() == 0
+
+
 def test_restart_redoes_a_day_stopped_between_the_zones(spark, scratch, raw_folder, monkeypatch):
     processed, application = f"{scratch}/processed", f"{scratch}/application"
     daily.daily_call_job(spark, raw_folder, processed, application)
