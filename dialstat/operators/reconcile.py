@@ -6,7 +6,7 @@ over all columns, so NULLs compare equal and no join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,14 +50,19 @@ def reconcile_bags(actual: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def row_hashes(df: DataFrame) -> list[Column]:
+    """Two hashes of whole rows, ``_hash1`` and ``_hash2``."""
+    # Hashes skip NULLs, so where they stand is hashed too.
+    parts = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"_hash{seed}") for seed in (1, 2)]
+
+
 def digests(df: DataFrame, day: str) -> DataFrame:
     """Per value of ``day``, how many rows there are and two sums of hashes over them.
 
     The order of the rows and their files don't matter, repeats do.
     """
-    # Hashes skip NULLs, so where they stand is hashed too.
-    parts = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(38,0)")).alias(f"_digest{seed}") for seed in (1, 2)]
+    sums = [F.sum(h.cast("decimal(38,0)")).alias(f"_digest{seed}") for seed, h in enumerate(row_hashes(df), 1)]
     return df.groupBy(day).agg(F.count(F.lit(1)).alias("_rows"), *sums)
 
 
