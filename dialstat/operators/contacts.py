@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dialstat.functions import normal_phone_number
 from dialstat.operators.calls import CALLEE, CALLER
+from dialstat.sources.partitions import PARQUET_COMPRESSION
 from dialstat.sources.workspace import new_work_dir
 
 #: The links of one caller are dealt to blocks of about this many.
@@ -38,16 +39,29 @@ def call_links(calls: DataFrame) -> DataFrame:
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", PARQUET_COMPRESSION).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _meet(rows: DataFrame, key: str, spread: str, table: DataFrame, busy: DataFrame) -> DataFrame:
+    """``rows`` joined with ``table`` (one row per ``node``) where ``key`` is the node.
+
+    Rows of a busy node are dealt to its blocks by the column ``spread``, and each block gets a copy of the node's row.
+    """
+    dealt = rows.join(busy.withColumnRenamed("node", key), key, "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64(spread), "blocks").cast("int"), F.lit(0)))
+    copies = table.join(busy, "node", "left").withColumn("block", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
+    return dealt.drop("blocks").join(copies.drop("blocks").withColumnRenamed("node", key), [key, "block"]).drop("block")
+
+
 def network_rank(links: DataFrame, follow: float = 0.85, tolerance: float = 2e-4, block: int = BLOCK) -> DataFrame:
     """``phone_number, links_in, links_out, rank`` for every number in ``links`` (``caller``, ``callee``, distinct).
 
     Ranks add up to 1 and each is within ``tolerance`` of its true value, as a
     share of it. ``follow`` is the chance that the walker goes on.
 
+    Numbers that call nobody pass nothing on but to all others alike, so the rounds only need their sum. Each gets its own
+    rank once, at the end, from those of its callers.
+
     Each round joins the links with their callers' shares. A caller with very many links has
     them dealt to blocks, each with a copy of its share, and a number that many
     call gets one partial sum from every task, so neither fills a task of its own. The links stay
@@ -67,51 +81,73 @@ def network_rank(links: DataFrame, follow: float = 0.85, tolerance: float = 2e-4
     blocks = F.ceil(F.col("links_out") / block).cast("int")
     parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     busy = nodes.where(F.col("links_out") > block).select(F.col("node").alias("caller"), blocks.alias("blocks"))
+    called = nodes.where(F.col("links_in") > block).select("node", F.ceil(F.col("links_in") / block).cast("int").alias("blocks"))
     # A share of the links bounds how many busy callers there can be. Beyond a few megabytes Spark shuffles instead.
     if n_links / block <= BROADCAST_CALLERS:
-        busy = F.broadcast(busy)
+        busy, called = F.broadcast(busy), F.broadcast(called)
     dealt = (
-        links.join(busy, "caller", "left")
-        .select("caller", F.coalesce(F.pmod(F.xxhash64("callee"), "blocks").cast("int"), F.lit(0)).alias("block"), "callee")
+        _meet(links, "callee", "caller", nodes.select("node", (F.col("links_out") > 0).alias("calls_on")), called)
+        .join(busy, "caller", "left")
+        .select("caller", F.coalesce(F.pmod(F.xxhash64("callee"), "blocks").cast("int"), F.lit(0)).alias("block"), "callee", "calls_on")
         .repartition(parts, "caller", "block")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+
+    def received(callers: DataFrame, value: str, calls_on: bool) -> DataFrame:
+        """What callers hand to those they call, in equal parts: either to the numbers that call on or to the others."""
+        each = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+        handed = callers.select(F.col("node").alias("caller"), each, (F.col(value) / F.col("links_out")).alias("part"))
+        to = dealt.where(F.col("calls_on") == calls_on)
+        return to.join(handed, ["caller", "block"]).groupBy(F.col("callee").alias("node")).agg(F.sum("part").alias("got"))
+
     try:
         start = (1 - follow) / total
-        ranks = nodes.select("*", F.lit(start).alias("rank"), F.lit(start).alias("share"))
-        lost = dead_ends * start
+        ended = dealt.where("not calls_on").groupBy(F.col("caller").alias("node")).agg(F.count(F.lit(1)).alias("ended"))
+        callers = nodes.where("links_out > 0").select("node", "links_out").join(ended, "node", "left").na.fill(0, ["ended"])
+        ranks = _stored(callers.select("*", F.lit(start).alias("rank"), F.lit(start).alias("share")), "ranks")
+        to_dead_ends = F.sum(F.col("share") * F.col("ended") / F.col("links_out")).alias("to_dead_ends")
+        # The share and the rank of all dead ends together.
+        lost = lost_rank = dead_ends * start
+        given = ranks.agg(to_dead_ends).head()[0]
         while True:
-            each = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-            handed = ranks.where("links_out > 0").select(F.col("node").alias("caller"), each, (F.col("share") / F.col("links_out")).alias("share"))
-            got = dealt.join(handed, ["caller", "block"]).groupBy(F.col("callee").alias("node")).agg(F.sum("share").alias("got"))
             new = follow * (F.coalesce("got", F.lit(0.0)) + lost / total)
             ranks = _stored(
-                ranks.join(got, "node", "left").select(
-                    "node", "links_in", "links_out", (F.col("rank") + new).alias("rank"), new.alias("share"), (new / F.nullif("share", F.lit(0.0))).alias("shrank")
+                ranks.join(received(ranks, "share", True), "node", "left").select(
+                    "node", "links_out", "ended", (F.col("rank") + new).alias("rank"), new.alias("share"), (new / F.nullif("share", F.lit(0.0))).alias("shrank")
                 ),
                 "ranks",
             )
+            before, lost = lost, follow * (given + dead_ends * lost / total)
+            lost_rank += lost
             now = ranks.agg(
-                F.coalesce(F.sum(F.when(F.col("links_out") == 0, F.col("share"))), F.lit(0.0)).alias("lost"),
+                to_dead_ends,
                 F.sum("share").alias("left"),
                 F.min("rank").alias("smallest"),
                 F.max(F.col("share") / F.col("rank")).alias("largest_share"),
                 F.min("shrank").alias("least"),
                 F.max("shrank").alias("most"),
             ).head()
-            lost = now["lost"]
+            given = now["to_dead_ends"]
+            # The dead ends count as one more number.
+            both = [(lost_rank, lost / lost_rank, lost / before)] if dead_ends else []
+            smallest = min([now["smallest"], *(x[0] for x in both)])
+            largest_share = max([now["largest_share"], *(x[1] for x in both)])
+            shrank = [x for x in (now["least"], now["most"], *(x[2] for x in both)) if x is not None]
             # All that is still to come, in total, bounds what any one number gets.
-            if now["left"] * follow / (1 - follow) <= tolerance * now["smallest"]:
+            if (now["left"] + lost) * follow / (1 - follow) <= tolerance * smallest:
                 to_come = 0.0
                 break
-            if now["most"] < 1:
-                low, high = (x / (1 - x) for x in (now["least"], now["most"]))
-                if (high - low) / 2 * now["largest_share"] <= tolerance:
+            if max(shrank) < 1:
+                low, high = (x / (1 - x) for x in (min(shrank), max(shrank)))
+                if (high - low) / 2 * largest_share <= tolerance:
                     to_come = (low + high) / 2
                     break
+        ranks = ranks.select("node", "links_out", (F.col("rank") + to_come * F.col("share")).alias("rank"))
+        lost_rank += to_come * lost
+        reached = _stored(received(ranks, "rank", False).select("node", (start + follow * (F.col("got") + lost_rank / total)).alias("rank")), "reached")
     finally:
         dealt.unpersist()
-    return ranks.select(F.col("node").alias("phone_number"), "links_in", "links_out", (F.col("rank") + to_come * F.col("share")).alias("rank"))
+    return nodes.join(ranks.select("node", "rank").unionByName(reached), "node").select(F.col("node").alias("phone_number"), "links_in", "links_out", "rank")
 
 
 def contact_network_rank(calls: DataFrame) -> DataFrame:
@@ -119,16 +155,6 @@ def contact_network_rank(calls: DataFrame) -> DataFrame:
     return network_rank(call_links(calls))
 
 
-def _meet(rows: DataFrame, key: str, spread: str, table: DataFrame, busy: DataFrame) -> DataFrame:
-    """``rows`` joined with ``table`` (one row per ``node``) where ``key`` is the node.
-
-    Rows of a busy node are dealt to its blocks by the column ``spread``, and each block gets a copy of the node's row.
-    """
-    dealt = rows.join(busy.withColumnRenamed("node", key), key, "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64(spread), "blocks").cast("int"), F.lit(0)))
-    copies = table.join(busy, "node", "left").withColumn("block", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-    return dealt.drop("blocks").join(copies.drop("blocks").withColumnRenamed("node", key), [key, "block"]).drop("block")
-
-
 def circle_closeness(links: DataFrame, block: int = BLOCK) -> DataFrame:
     """How many of each number's contacts are contacts of each other: ``phone_number, contacts, linked_pairs, closeness``.
 

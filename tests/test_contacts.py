@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from dialstat.operators import contacts
 from dialstat.operators.contacts import circle_closeness, contact_circle_closeness, contact_network_rank, network_rank
 
 
@@ -71,3 +72,17 @@ def test_spellings_and_directions_are_one_contact(spark):
     calls = spark.createDataFrame(rows, "from_phone_number string, to_phone_number string")
     assert {tuple(r) for r in contact_circle_closeness(calls).collect()} == {("01", 3, 1, 1 / 3), ("02", 2, 1, 1.0), ("03", 2, 1, 1.0)}
     assert contact_circle_closeness(calls.where("false")).count() == 0
+
+
+def test_rounds_only_carry_numbers_that_call_others(spark, monkeypatch):
+    stored, carried = contacts._stored, []
+
+    def noted(df, name):
+        out = stored(df, name)
+        carried.extend([out.count()] if name == "ranks" else [])
+        return out
+
+    monkeypatch.setattr(contacts, "_stored", noted)
+    pairs = {("a", f"n{k}") for k in range(20)} | {("a", "b"), ("b", "a")}
+    check(network_rank(spark.createDataFrame(sorted(pairs), "caller string, callee string")).collect(), pairs)
+    assert set(carried) == {2}
