@@ -163,17 +163,21 @@ def circle_closeness(links: DataFrame, block: int = BLOCK) -> DataFrame:
     Numbers are put in order of their contacts. Each keeps a list of the
     contacts after it, which for n links is never longer than the root of 2n,
     however many contacts it has. Where two linked numbers have the same
-    number in their lists, the three are a triangle.
+    number in their lists, the three are a triangle. Lists hold short ids instead of phone numbers, as many copies of them are shuffled.
     """
     links = _stored(links, "links")
-    nodes = _stored(links.select(F.explode(F.array("one", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("contacts")), "nodes")
-    busy = nodes.where(F.col("contacts") > block).select("node", F.ceil(F.col("contacts") / block).cast("int").alias("blocks"))
+    counts = links.select(F.explode(F.array("one", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("contacts"))
+    # Ids stay the same once they are written.
+    nodes = _stored(counts.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    blocks = F.ceil(F.col("contacts") / block).cast("int").alias("blocks")
+    busy, busy_ids = (nodes.where(F.col("contacts") > block).select(F.col(c).alias("node"), blocks) for c in ("node", "id"))
     # The links bound how many busy numbers there can be. Beyond a few megabytes Spark shuffles instead.
     if 2 * links.count() / block <= BROADCAST_CALLERS:
-        busy = F.broadcast(busy)
-    counted = _meet(links, "one", "other", nodes.withColumnRenamed("contacts", "n_one"), busy)
-    counted = _meet(counted, "other", "one", nodes.withColumnRenamed("contacts", "n_other"), busy)
-    ends = F.array_sort(F.array(F.struct(F.col("n_one").alias("n"), F.col("one").alias("node")), F.struct(F.col("n_other").alias("n"), F.col("other").alias("node"))))
+        busy, busy_ids = F.broadcast(busy), F.broadcast(busy_ids)
+    end = F.struct(F.col("contacts").alias("n"), F.col("id").alias("node"))
+    counted = _meet(links, "one", "other", nodes.select("node", end.alias("end_one")), busy).drop("one")
+    counted = _meet(counted, "other", "end_one", nodes.select("node", end.alias("end_other")), busy)
+    ends = F.array_sort(F.array("end_one", "end_other"))
     later = _stored(
         counted.select(ends.alias("ends"))
         .groupBy(F.col("ends")[0]["node"].alias("node"))
@@ -182,17 +186,17 @@ def circle_closeness(links: DataFrame, block: int = BLOCK) -> DataFrame:
     )
     rest = F.slice("later", F.col("at") + 2, F.size("later"))
     pairs = later.select("node", "later", F.posexplode("later").alias("at", "next")).where(F.col("at") + 1 < F.size("later")).select("node", "next", rest.alias("rest"))
-    common = _meet(pairs, "next", "node", later, busy).select("node", "next", F.array_intersect("rest", "later").alias("common")).where(F.size("common") > 0)
+    common = _meet(pairs, "next", "node", later, busy_ids).select("node", "next", F.array_intersect("rest", "later").alias("common")).where(F.size("common") > 0)
     found = F.size("common").cast("long").alias("n")
     corners = F.concat(
         F.array(F.struct(F.col("node"), found), F.struct(F.col("next").alias("node"), found)),
         F.transform("common", lambda third: F.struct(third.alias("node"), F.lit(1).cast("long").alias("n"))),
     )
-    linked = common.select(F.inline(corners)).groupBy("node").agg(F.sum("n").alias("linked_pairs"))
+    linked = common.select(F.inline(corners)).groupBy(F.col("node").alias("id")).agg(F.sum("n").alias("linked_pairs"))
     contacts, linked_pairs = F.col("contacts"), F.coalesce("linked_pairs", F.lit(0).cast("long"))
     return (
         nodes.where(contacts >= 2)
-        .join(linked, "node", "left")
+        .join(linked, "id", "left")
         .select(F.col("node").alias("phone_number"), "contacts", linked_pairs.alias("linked_pairs"), (linked_pairs / (contacts * (contacts - 1) / 2)).alias("closeness"))
     )
 

@@ -86,3 +86,16 @@ def test_rounds_only_carry_numbers_that_call_others(spark, monkeypatch):
     pairs = {("a", f"n{k}") for k in range(20)} | {("a", "b"), ("b", "a")}
     check(network_rank(spark.createDataFrame(sorted(pairs), "caller string, callee string")).collect(), pairs)
     assert set(carried) == {2}
+
+
+def test_contact_lists_hold_ids_not_numbers(spark, monkeypatch):
+    stored, types = contacts._stored, {}
+
+    def noted(df, name):
+        types[name] = dict(df.dtypes)
+        return stored(df, name)
+
+    monkeypatch.setattr(contacts, "_stored", noted)
+    links = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c")], "one string, other string")
+    assert {tuple(r) for r in circle_closeness(links).collect()} == {(n, 2, 1, 1.0) for n in "abc"}
+    assert types["later-contacts"] == {"node": "bigint", "later": "array<bigint>"}
